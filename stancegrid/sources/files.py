@@ -41,6 +41,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, join(path, "_SUCCESS"))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the ``_SUCCESS`` marker of a folder filled by several writes."""
+    p, fs = _hadoop_path(spark, join(path, "_SUCCESS"))
+    fs.create(p, True).close()
+
+
 def join(base: str, *parts: str) -> str:
     """Join path parts with '/', keeping any URI scheme of the base."""
     out = base.rstrip("/")
