@@ -20,15 +20,20 @@ from stancegrid.constants import FOLD_SEED, MAX_VOCABULARY, MIN_DOC_FREQ, NUM_FO
 def gram_document_frequency(rows: DataFrame, col: str = "grams") -> DataFrame:
     """``gram, doc_freq, occurrences`` over all rows (repeats counted), the empty gram included.
 
-    Both counts come from one aggregation over two exploded streams (every gram,
-    and every distinct gram of a row), combined map-side before the shuffle.
+    Each bag is read once and turned into (gram, 1, 0) for every gram plus
+    (gram, 0, 1) for every distinct gram; one aggregation, combined map-side
+    before the shuffle, sums both counts.
     """
-    every = rows.select(F.explode(col).alias("gram"), F.lit(1).alias("o"), F.lit(0).alias("d"))
-    distinct = rows.select(F.explode(F.array_distinct(col)).alias("gram"), F.lit(0).alias("o"), F.lit(1).alias("d"))
-    return (
-        every.unionByName(distinct)
-        .groupBy("gram")
-        .agg(F.sum("d").cast("long").alias("doc_freq"), F.sum("o").cast("long").alias("occurrences"))
+    bag = F.col(col)
+    tagged = F.concat(
+        F.transform(bag, lambda g: F.struct(g.alias("gram"), F.lit(1).alias("o"), F.lit(0).alias("d"))),
+        F.transform(F.array_distinct(bag), lambda g: F.struct(g.alias("gram"), F.lit(0).alias("o"), F.lit(1).alias("d"))),
+    )
+    # explode_outer keeps the optimizer from pushing an inferred size filter
+    # into the projection that builds the bags; NULLs are dropped here instead.
+    exploded = rows.select(F.explode_outer(tagged).alias("t")).where(F.col("t").isNotNull()).select("t.*")
+    return exploded.groupBy("gram").agg(
+        F.sum("d").cast("long").alias("doc_freq"), F.sum("o").cast("long").alias("occurrences")
     )
 
 

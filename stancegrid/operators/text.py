@@ -68,7 +68,13 @@ def gram_bag(df: DataFrame, col: str = "body", out: str = "grams", keep_empty: b
 
 
 def explode_grams(df: DataFrame, col: str = "grams", out: str = "gram", distinct: bool = False, keep_empty: bool = True) -> DataFrame:
-    """One row per gram of each bag (per distinct gram of each bag with ``distinct``)."""
+    """One row per gram of each bag (per distinct gram of each bag with ``distinct``).
+
+    ``explode_outer`` plus an explicit NULL filter is used on purpose: a plain
+    ``explode`` lets the optimizer infer a ``size(bag) > 0`` filter and push
+    it below the projection that builds the bag, which would rerun the whole
+    cleaning chain inside that filter.
+    """
     arr = F.array_distinct(F.col(col)) if distinct else F.col(col)
-    exploded = df.select(F.explode(arr).alias(out))
+    exploded = df.select(F.explode_outer(arr).alias(out)).where(F.col(out).isNotNull())
     return exploded if keep_empty else exploded.where(F.col(out) != "")

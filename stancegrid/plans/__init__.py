@@ -1,0 +1 @@
+"""End-to-end jobs over a folder of input tables, one function per query."""

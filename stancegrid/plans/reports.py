@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stancegrid.constants import US_STATES
 from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, joins
 from stancegrid.plans import prepare
@@ -143,3 +144,86 @@ def state_map_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return filters.net_sentiment(joined).select(
         "region", "poly_group", "vertex_order", "lon", "lat", "subregion", "Positive", "Negative", "Difference"
     )
+
+
+# --------------------------------------------------------------------------- DuckDB statements
+# The same reports stated in DuckDB SQL over views named after the input tables.
+
+_STATE_LIST = ", ".join(f"'{s}'" for s in US_STATES)
+_DAY = "CAST(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS VARCHAR)"
+
+SCORING_ROWS_CTE = """
+scoring AS (
+  SELECT c.id AS comment_id, c.link_id AS id, c.created_utc, c.author_flair_text, s.title,
+         s.score AS submission_score, c.score AS comments_score
+  FROM comments c JOIN submissions s ON replace(c.link_id, 't3_', '') = s.id
+  WHERE c.body IS NOT NULL AND NOT contains(c.body, '/s') AND NOT starts_with(c.body, '&gt'))"""
+
+STAND_IN_CTE = (
+    "WITH "
+    + SCORING_ROWS_CTE
+    + """,
+pred AS (
+  SELECT sc.id, sc.title, sc.created_utc, sc.author_flair_text, sc.submission_score, sc.comments_score,
+         CASE WHEN a.labeldjt = 1 THEN 1 ELSE 0 END AS pos_label,
+         CASE WHEN a.labeldjt = -1 THEN 1 ELSE 0 END AS neg_label
+  FROM scoring sc JOIN annotations a ON a.input_id = sc.comment_id),
+story AS (SELECT id, avg(pos_label) AS pos, avg(neg_label) AS neg FROM pred GROUP BY id),
+daily AS (
+  SELECT """
+    + _DAY
+    + f""" AS date, avg(pos_label) AS Positive, avg(neg_label) AS Negative FROM pred GROUP BY 1),
+states AS (
+  SELECT author_flair_text AS state, avg(pos_label) AS Positive, avg(neg_label) AS Negative
+  FROM pred WHERE author_flair_text IN ({_STATE_LIST}) GROUP BY 1),
+bounds AS (
+  SELECT min(CAST(date AS DATE)) AS first_day, max(CAST(date AS DATE)) AS last_day
+  FROM daily WHERE date <> '2018-12-31')
+"""
+)
+
+LABELLED_PREDICTIONS_SQL = STAND_IN_CTE + "SELECT * FROM pred"
+SENTIMENT_BY_STORY_SQL = STAND_IN_CTE + "SELECT * FROM story"
+SENTIMENT_BY_DAY_SQL = STAND_IN_CTE + "SELECT * FROM daily"
+SENTIMENT_BY_STATE_SQL = STAND_IN_CTE + "SELECT * FROM states"
+SENTIMENT_BY_COMMENT_SCORE_SQL = (
+    STAND_IN_CTE
+    + "SELECT comments_score AS comment_score, avg(pos_label) AS Positive, avg(neg_label) AS Negative FROM pred GROUP BY 1"
+)
+SENTIMENT_BY_STORY_SCORE_SQL = (
+    STAND_IN_CTE
+    + "SELECT submission_score, avg(pos_label) AS Positive, avg(neg_label) AS Negative FROM pred GROUP BY 1"
+)
+COMMENT_COUNT_BY_STATE_SQL = (
+    "WITH "
+    + SCORING_ROWS_CTE
+    + f"""
+SELECT author_flair_text AS state, count(*) AS comment_count
+FROM scoring WHERE author_flair_text IN ({_STATE_LIST}) GROUP BY 1"""
+)
+TOP_POSITIVE_STORIES_SQL = (
+    STAND_IN_CTE
+    + """, top AS (SELECT * FROM story ORDER BY pos DESC, neg ASC, id ASC LIMIT 10)
+SELECT s.title, t.id, t.pos, t.neg FROM top t JOIN submissions s ON replace(t.id, 't3_', '') = s.id"""
+)
+TOP_NEGATIVE_STORIES_SQL = (
+    STAND_IN_CTE
+    + """, top AS (SELECT * FROM story ORDER BY neg DESC, pos ASC, id ASC LIMIT 10)
+SELECT s.title, t.id, t.pos, t.neg FROM top t JOIN submissions s ON replace(t.id, 't3_', '') = s.id"""
+)
+DATE_BOUNDS_SQL = STAND_IN_CTE + "SELECT * FROM bounds"
+DAILY_SENTIMENT_SERIES_SQL = (
+    STAND_IN_CTE
+    + """, cal AS (
+  SELECT CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM bounds WHERE first_day IS NOT NULL)
+SELECT cal.date, d.Positive, d.Negative FROM cal
+LEFT JOIN (SELECT CAST(date AS DATE) AS date, Positive, Negative FROM daily WHERE date <> '2018-12-31') d
+  ON cal.date = d.date"""
+)
+STATE_MAP_DATA_SQL = (
+    STAND_IN_CTE
+    + """SELECT o.region, o.poly_group, o.vertex_order, o.lon, o.lat, o.subregion,
+       st.Positive, st.Negative, st.Positive - st.Negative AS Difference
+FROM state_outlines o LEFT JOIN states st ON lower(st.state) = o.region"""
+)

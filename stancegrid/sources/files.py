@@ -30,6 +30,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def list_children(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
+    """``(name, full path, is folder)`` of every entry directly under ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    return [(s.getPath().getName(), s.getPath().toString(), bool(s.isDirectory())) for s in fs.listStatus(p)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if the file or folder exists.  Errors other than absence are raised."""
     p, fs = _hadoop_path(spark, path)

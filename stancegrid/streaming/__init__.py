@@ -1,0 +1 @@
+"""Structured Streaming jobs: staging, scoring, deduplication and running aggregates."""
