@@ -105,10 +105,12 @@ FILTER_CHARSET_SQL = f"SELECT id, {_CHARSET} AS text FROM comments"
 TOKENS_SQL = f"SELECT id, {_TOKENS} AS tokens FROM comments"
 
 # Token lists of every comment, then the gram lists built from them by position.
-_GRAM_LISTS = f"""
-WITH t AS (SELECT id, {_TOKENS} AS tk FROM comments),
+# ``{source}`` is a query with a ``body`` column; its other columns are carried along.
+GRAM_LISTS_TEMPLATE = f"""
+WITH src AS ({{source}}),
+t AS (SELECT *, {_TOKENS} AS tk FROM src),
 g AS (
-  SELECT id, tk,
+  SELECT *,
     list_filter(tk, lambda x: x NOT {_MARK}) AS g1,
     list_filter(list_transform(range(1, len(tk)), lambda i:
       CASE WHEN tk[i] {_MARK} OR tk[i + 1] {_MARK} THEN NULL ELSE tk[i] || '_' || tk[i + 1] END),
@@ -119,6 +121,13 @@ g AS (
       lambda x: x IS NOT NULL) AS g3
   FROM t)
 """
+_GRAM_LISTS = GRAM_LISTS_TEMPLATE.replace("{source}", "SELECT id, body FROM comments")
+
+# The gram bag of the ``g`` lists above, '' standing in for each empty list.
+GRAM_BAG_SQL_EXPR = """CASE WHEN tk IS NULL THEN NULL ELSE list_concat(
+         CASE WHEN len(g1) = 0 THEN [''] ELSE g1 END,
+         CASE WHEN len(g2) = 0 THEN [''] ELSE g2 END,
+         CASE WHEN len(g3) = 0 THEN [''] ELSE g3 END) END"""
 
 PARSED_TEXT_SQL = _GRAM_LISTS + "SELECT id, array_to_string(tk, ' ') AS parsed FROM g"
 UNIGRAMS_SQL = _GRAM_LISTS + "SELECT id, array_to_string(g1, ' ') AS unigrams FROM g"
@@ -129,10 +138,4 @@ SANITIZE_COMMENTS_SQL = (
     + """SELECT id, array_to_string(tk, ' ') AS parsed, array_to_string(g1, ' ') AS unigrams,
        array_to_string(g2, ' ') AS bigrams, array_to_string(g3, ' ') AS trigrams FROM g"""
 )
-GRAM_BAGS_SQL = (
-    _GRAM_LISTS
-    + """SELECT id, CASE WHEN tk IS NULL THEN NULL ELSE list_concat(
-         CASE WHEN len(g1) = 0 THEN [''] ELSE g1 END,
-         CASE WHEN len(g2) = 0 THEN [''] ELSE g2 END,
-         CASE WHEN len(g3) = 0 THEN [''] ELSE g3 END) END AS grams FROM g"""
-)
+GRAM_BAGS_SQL = _GRAM_LISTS + f"SELECT id, {GRAM_BAG_SQL_EXPR} AS grams FROM g"

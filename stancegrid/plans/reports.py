@@ -137,6 +137,16 @@ def daily_sentiment_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.daily_series(agg.by_day(_stand_in(spark, base_dir)))
 
 
+def sentiment_by_good_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily shares without the known-bad day."""
+    return filters.exclude_dates(agg.by_day(_stand_in(spark, base_dir)), "date")
+
+
+def state_net_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-state shares with their difference (positive minus negative)."""
+    return filters.net_sentiment(agg.by_state(_stand_in(spark, base_dir)))
+
+
 def state_map_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every outline vertex with its state's shares and their difference."""
     rates = agg.by_state(_stand_in(spark, base_dir))
@@ -227,3 +237,5 @@ STATE_MAP_DATA_SQL = (
        st.Positive, st.Negative, st.Positive - st.Negative AS Difference
 FROM state_outlines o LEFT JOIN states st ON lower(st.state) = o.region"""
 )
+SENTIMENT_BY_GOOD_DAY_SQL = STAND_IN_CTE + "SELECT * FROM daily WHERE date <> '2018-12-31'"
+STATE_NET_SENTIMENT_SQL = STAND_IN_CTE + "SELECT *, Positive - Negative AS Difference FROM states"

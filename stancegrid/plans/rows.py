@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stancegrid.constants import US_STATES
+from stancegrid.functions import columns as C
 from stancegrid.operators import filters
 from stancegrid.plans import prepare
 from stancegrid.sources import tables
@@ -35,6 +36,26 @@ def state_flair_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     return filters.filter_states(tables.comments(spark, base_dir).select("id", "author_flair_text"))
 
 
+def scoring_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoreable comments joined to their stories, with the report columns and the body."""
+    rows = prepare.scoring_rows(tables.comments(spark, base_dir), tables.submissions(spark, base_dir))
+    return rows.select(
+        "id", "body", "created_utc", "author_flair_text", "title", "submission_score", "comments_score"
+    )
+
+
+def story_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each comment's link and the story key derived from it (every prefix removed)."""
+    comments = tables.comments(spark, base_dir)
+    return comments.select("id", "link_id", C.submission_key("link_id").alias("story_key"))
+
+
+def comment_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each comment's UTC calendar day as 'yyyy-MM-dd' text, whatever the session time zone."""
+    comments = tables.comments(spark, base_dir)
+    return comments.select("id", "created_utc", C.epoch_to_day("created_utc").alias("day"))
+
+
 # --------------------------------------------------------------------------- DuckDB statements
 
 _STATE_LIST = ", ".join(f"'{s}'" for s in US_STATES)
@@ -53,3 +74,15 @@ DROP_SARCASM_SQL = "SELECT id, body FROM comments WHERE body IS NOT NULL AND NOT
 DROP_QUOTES_SQL = "SELECT id, body FROM comments WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')"
 
 STATE_FLAIR_COMMENTS_SQL = f"SELECT id, author_flair_text FROM comments WHERE author_flair_text IN ({_STATE_LIST})"
+
+SCORING_ROWS_SQL = """
+SELECT c.link_id AS id, c.body, c.created_utc, c.author_flair_text, s.title,
+       s.score AS submission_score, c.score AS comments_score
+FROM comments c JOIN submissions s ON replace(c.link_id, 't3_', '') = s.id
+WHERE c.body IS NOT NULL AND NOT contains(c.body, '/s') AND NOT starts_with(c.body, '&gt')"""
+
+STORY_KEYS_SQL = "SELECT id, link_id, replace(link_id, 't3_', '') AS story_key FROM comments"
+
+COMMENT_DAYS_SQL = """
+SELECT id, created_utc, CAST(DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS VARCHAR) AS day
+FROM comments"""

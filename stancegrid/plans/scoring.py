@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, models
 from stancegrid.plans import prepare, training
-from stancegrid.plans.cleaning import spread
+from stancegrid.plans.cleaning import GRAM_BAG_SQL_EXPR, GRAM_LISTS_TEMPLATE, spread
 from stancegrid.plans.reports import RATE_SCHEMAS, REPORT_ORDER, build_reports, top_with_titles, write_and_read_report
 from stancegrid.sources import files, tables
 from stancegrid.sources.schemas import PREDICTIONS_SCHEMA
@@ -134,3 +134,15 @@ def sentiment_reports(spark: SparkSession, base_dir: str) -> DataFrame:
         tables.submissions(spark, base_dir),
         tables.work_dir(spark, base_dir, "reports", "all"),
     )
+
+
+# --------------------------------------------------------------------------- DuckDB statements
+
+SCORING_INPUT_SQL = GRAM_LISTS_TEMPLATE.replace(
+    "{source}",
+    """SELECT c.link_id AS id, c.body, c.created_utc, c.author_flair_text, s.title,
+              s.score AS submission_score, c.score AS comments_score
+       FROM comments c JOIN submissions s ON replace(c.link_id, 't3_', '') = s.id
+       WHERE c.body IS NOT NULL AND NOT contains(c.body, '/s') AND NOT starts_with(c.body, '&gt')""",
+) + f"""SELECT id, created_utc, author_flair_text, title, submission_score, comments_score,
+       {GRAM_BAG_SQL_EXPR} AS grams FROM g"""

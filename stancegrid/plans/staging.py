@@ -95,6 +95,18 @@ def read_merged_comments(spark: SparkSession, table_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- queries over a folder
 
 
+def parquet_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored comments table read with its fixed schema."""
+    return files.read_parquet(spark, files.join(base_dir, "comments.parquet"), COMMENTS_SCHEMA)
+
+
+def parquet_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stories table written as a new stored Parquet version and read back unchanged."""
+    path = files.next_version_path(spark, tables.work_dir(spark, base_dir, "stored", "submissions"))
+    files.write_parquet(tables.submissions(spark, base_dir), path)
+    return files.read_parquet(spark, path, SUBMISSIONS_SCHEMA)
+
+
 def report_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stories (id, title, score) written as a one-file CSV report and read back."""
     stories = tables.submissions(spark, base_dir).select("id", "title", "score")
@@ -104,3 +116,5 @@ def report_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 REPORT_CSV_ROUNDTRIP_SQL = "SELECT id, title, score FROM submissions"
+PARQUET_SCAN_SQL = "SELECT * FROM comments"
+PARQUET_SINK_SQL = "SELECT * FROM submissions"

@@ -22,6 +22,7 @@ from stancegrid.constants import FOLD_SEED, MAX_ITER, MAX_VOCABULARY, MIN_DOC_FR
 from stancegrid.operators import features as feat
 from stancegrid.operators import models
 from stancegrid.plans import prepare
+from stancegrid.plans.cleaning import GRAM_BAG_SQL_EXPR, GRAM_LISTS_TEMPLATE
 from stancegrid.sources import files, tables
 
 SUMMARY_SCHEMA = (
@@ -169,3 +170,39 @@ def holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
         out.append((head, test.count(), models.evaluate_auc(test, "score", "label")))
         test.unpersist()
     return spark.createDataFrame(out, "head STRING, test_rows BIGINT, auc DOUBLE")
+
+
+# --------------------------------------------------------------------------- DuckDB statements
+# The deterministic training inputs in DuckDB SQL over views named after the input tables.
+
+_TRAINING_ROWS_CTE = GRAM_LISTS_TEMPLATE.replace(
+    "{source}",
+    """SELECT a.input_id, c.body, a.labeldjt FROM comments c JOIN annotations a ON c.id = a.input_id
+       WHERE c.body IS NOT NULL""",
+) + f""",
+tr AS (
+  SELECT input_id, {GRAM_BAG_SQL_EXPR} AS grams, labeldjt,
+         CASE WHEN labeldjt = 1 THEN 1 ELSE 0 END AS pos_target,
+         CASE WHEN labeldjt = -1 THEN 1 ELSE 0 END AS neg_target
+  FROM g),
+occ AS (SELECT gram, count(*) AS occurrences FROM (SELECT unnest(grams) AS gram FROM tr) GROUP BY gram),
+df AS (SELECT gram, count(*) AS doc_freq FROM (SELECT unnest(list_distinct(grams)) AS gram FROM tr) GROUP BY gram),
+freq AS (SELECT gram, CAST(doc_freq AS BIGINT) AS doc_freq, CAST(occurrences AS BIGINT) AS occurrences
+         FROM occ JOIN df USING (gram)),
+vocab AS (
+  SELECT gram, CAST(row_number() OVER (ORDER BY occurrences DESC, gram ASC) - 1 AS INTEGER) AS term_index
+  FROM (SELECT * FROM freq WHERE doc_freq >= 10 ORDER BY occurrences DESC, gram ASC LIMIT 262144))
+"""
+
+TRAINING_ROWS_SQL = _TRAINING_ROWS_CTE + "SELECT * FROM tr"
+GRAM_DOCUMENT_FREQUENCY_SQL = _TRAINING_ROWS_CTE + "SELECT * FROM freq"
+GRAM_VOCABULARY_SQL = _TRAINING_ROWS_CTE + "SELECT * FROM vocab"
+PRESENCE_VECTORS_SQL = (
+    _TRAINING_ROWS_CTE
+    + """, numbered AS (SELECT row_number() OVER () AS rid, input_id, grams FROM tr),
+present AS (
+  SELECT n.rid, v.term_index
+  FROM (SELECT DISTINCT rid, unnest(grams) AS gram FROM numbered) n JOIN vocab v ON v.gram = n.gram)
+SELECT n.input_id, coalesce(list_sort(list(p.term_index) FILTER (WHERE p.term_index IS NOT NULL)), []) AS indices
+FROM numbered n LEFT JOIN present p ON p.rid = n.rid GROUP BY n.rid, n.input_id"""
+)
