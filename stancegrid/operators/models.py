@@ -62,12 +62,14 @@ def cross_validate(
     grid=REG_GRID,
     folds: int = NUM_FOLDS,
     max_iter: int = MAX_ITER,
+    parallelism: int = NUM_FOLDS,
 ) -> tuple[LogisticRegressionModel, list[tuple[float, float | None]]]:
     """K-fold search over ``regParam`` values on precomputed folds, then a refit on all rows.
 
     Returns the refitted best model and ``(reg_param, mean_auc)`` per grid
     point.  The grid is tried from the largest penalty down, so ties go to the
-    larger penalty.
+    larger penalty.  Up to ``parallelism`` fold fits are submitted at once;
+    each fit is itself a distributed job, so this only fills idle executors.
     """
     lr = logistic_regression(target, max_iter=max_iter)
     ordered = sorted({float(g) for g in grid}, reverse=True)
@@ -78,6 +80,7 @@ def cross_validate(
         evaluator=auc_evaluator(target),
         numFolds=folds,
         foldCol=fold_col,
+        parallelism=parallelism,
     )
     fitted = cv.fit(df)
     metrics = [(reg, None if math.isnan(m) else float(m)) for reg, m in zip(ordered, fitted.avgMetrics)]

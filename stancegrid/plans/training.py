@@ -13,6 +13,8 @@ and is marked complete only after all three were written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -60,22 +62,26 @@ def train(
         vec = feat.vectorizer(terms, "grams", "features")
         vectors = vec.transform(rows).select("input_id", "features", "pos_target", "neg_target")
         vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-        fitted, summary, cv_rows = {}, [], []
-        for head, target in models.HEADS:
+        def fit_head(head: str, target: str):
             sided = vectors.withColumn("side", feat.split_side("input_id", head, split_seed))
             train_side = sided.where(F.col("side") == "train").withColumn(
                 "fold", feat.fold_of("input_id", head, fold_seed, folds)
             )
             test_side = sided.where(F.col("side") == "test")
             best, metrics = models.cross_validate(train_side, target, "fold", grid, folds, max_iter)
-            fitted[head] = best
-            cv_rows += [(head, reg, auc) for reg, auc in metrics]
             chosen = best.getRegParam()
             cv_auc = next((auc for reg, auc in metrics if reg == chosen), None)
             holdout = models.evaluate_auc(best.transform(test_side), "rawPrediction", target)
-            counts = sided.groupBy("side").count().collect()
-            n = {r["side"]: r["count"] for r in counts}
-            summary.append((head, len(terms), n.get("train", 0), n.get("test", 0), cv_auc, holdout))
+            n = {r["side"]: r["count"] for r in sided.groupBy("side").count().collect()}
+            summary = (head, len(terms), n.get("train", 0), n.get("test", 0), cv_auc, holdout)
+            return best, summary, [(head, reg, auc) for reg, auc in metrics]
+
+        # The two heads are independent jobs over the same cached vectors.
+        with ThreadPoolExecutor(max_workers=len(models.HEADS)) as pool:
+            results = list(pool.map(lambda ht: fit_head(*ht), models.HEADS))
+        fitted = {head: r[0] for (head, _), r in zip(models.HEADS, results)}
+        summary = [r[1] for r in results]
+        cv_rows = [row for r in results for row in r[2]]
         vectors.unpersist()
     finally:
         rows.unpersist()
