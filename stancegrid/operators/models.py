@@ -100,7 +100,9 @@ def score(df: DataFrame, model: PipelineModel, as_float: bool = True) -> DataFra
     They are 32-bit floats, as the thresholds expect; ``as_float=False`` keeps
     the full doubles (for evaluation).
     """
-    out = model.transform(df)
+    # Catalyst may evaluate a filter on the outputs before the caller's NULL
+    # filters, so a NULL bag is scored as an empty one instead of failing.
+    out = model.transform(df.withColumn("grams", F.coalesce(F.col("grams"), F.array().cast("array<string>"))))
     if as_float:
         pos, neg = C.class_probability("pos_probability"), C.class_probability("neg_probability")
     else:
