@@ -128,14 +128,18 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, header: bool = True) -> DataFrame:
     """Read headed CSV.  Quoted fields may hold commas, doubled quotes and newlines.
 
-    An empty unquoted field reads as NULL.  Without a schema the types are
-    inferred, which costs an extra pass over the data.
+    An empty unquoted field reads as NULL and a quoted empty field ``""`` as
+    the empty string.  (The parser yields NULL for the first and the empty
+    string for the second; the null marker is set to a NUL character so that
+    the empty string is not turned into NULL afterwards.)  Without a schema the
+    types are inferred, which costs an extra pass over the data.
     """
     reader = (
         spark.read.option("header", header)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
     )
     if schema is not None:
