@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stancegrid.operators import quality
 from stancegrid.operators import text as textops
-from stancegrid.plans.cleaning import spread
+from stancegrid.plans import cleaning
 from stancegrid.sources import files, tables
 
 
@@ -78,8 +78,7 @@ def labelling_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _corpus_bags(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = spread(tables.comments(spark, base_dir).select("body").where(F.col("body").isNotNull()))
-    return textops.gram_bag(rows, "body", "grams")
+    return cleaning.stored_gram_bags(spark, base_dir).where(F.col("grams").isNotNull())
 
 
 def approx_distinct_grams(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ and is marked complete only after all three were written.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -54,6 +55,7 @@ def train(
     max_size: int = MAX_VOCABULARY,
     split_seed: int = SPLIT_SEED,
     fold_seed: int = FOLD_SEED,
+    rows_per_task: int = 200_000,
 ) -> str:
     """Fit vocabulary and both heads on ``rows`` and store them as a new version; returns its folder."""
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,6 +63,11 @@ def train(
         terms = feat.vocabulary_terms(feat.fit_vocabulary(rows, "grams", min_df, max_size))
         vec = feat.vectorizer(terms, "grams", "features")
         vectors = vec.transform(rows).select("input_id", "features", "pos_target", "neg_target")
+        # Every optimizer iteration is one pass over the vectors; size the
+        # partitions by rows so a small sample does not pay for idle tasks.
+        wanted = max(1, math.ceil(rows.count() / rows_per_task))
+        if wanted < vectors.rdd.getNumPartitions():
+            vectors = vectors.coalesce(wanted)
         vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
         def fit_head(head: str, target: str):
             sided = vectors.withColumn("side", feat.split_side("input_id", head, split_seed))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +52,23 @@ def shared_dir(spark: SparkSession) -> str:
     return _fallback_dirs[key]
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """Digest of the library's source, so stored results of other code are never reused."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """Working folder of the jobs over one folder of input tables.
 
     Stored models, predictions and reports of different inputs never mix: the
-    folder name carries a digest of the input location.
+    folder name carries a digest of the input location.  A second level is
+    the code fingerprint, so a changed library starts from fresh stores.
     """
     digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return join(shared_dir(spark), "stancegrid", digest, *parts)
+    return join(shared_dir(spark), "stancegrid", digest, code_fingerprint(), *parts)
