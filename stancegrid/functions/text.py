@@ -80,23 +80,22 @@ def parsed(token_array: str | Column) -> Column:
 def ngram_array(token_array: str | Column, n: int) -> Column:
     """Array of the n-grams of a token array, written 'a_b_c'; none spans a mark.
 
-    Built from ``n`` shifted slices zipped together, so no index can fall out of
+    Built by zipping shifted slices of the tokens, so no index can fall out of
     range on short arrays and the token column is only read as an argument.
+    Each zip step keeps a partial gram only while no mark has been seen.
     """
     t = _col(token_array)
     if n == 1:
         return F.filter(t, lambda x: ~is_mark(x))
     k = F.greatest(F.size(t) - (n - 1), F.lit(0))
-    windows = F.arrays_zip(*[F.slice(t, i + 1, k).alias(f"t{i}") for i in range(n)])
-
-    def gram(w: Column) -> Column:
-        parts = [w[f"t{i}"] for i in range(n)]
-        any_mark = is_mark(parts[0])
-        for p in parts[1:]:
-            any_mark = any_mark | is_mark(p)
-        return F.when(~any_mark, F.concat_ws("_", *parts))
-
-    return F.filter(F.transform(windows, gram), lambda g: g.isNotNull())
+    grams = F.transform(F.slice(t, 1, k), lambda x: F.when(~is_mark(x), x))
+    for shift in range(1, n):
+        grams = F.zip_with(
+            grams,
+            F.slice(t, shift + 1, k),
+            lambda g, x: F.when(g.isNotNull() & ~is_mark(x), F.concat(g, F.lit("_"), x)),
+        )
+    return F.filter(grams, lambda g: g.isNotNull())
 
 
 def gram_string(token_array: str | Column, n: int) -> Column:
@@ -104,19 +103,17 @@ def gram_string(token_array: str | Column, n: int) -> Column:
     return F.array_join(ngram_array(token_array, n), " ")
 
 
-def _split_like(grams: Column) -> Column:
-    # Splitting an empty gram string on ' ' gives [''], so an empty array becomes [''].
-    return F.when(F.size(grams) == 0, F.array(F.lit(""))).otherwise(grams)
+def or_empty_gram(grams: str | Column) -> Column:
+    """An empty gram list as [''], as splitting an empty gram string on ' ' gives."""
+    g = _col(grams)
+    return F.when(F.size(g) == 0, F.array(F.lit(""))).otherwise(g)
 
 
-def gram_bag(token_array: str | Column, keep_empty: bool = True) -> Column:
+def gram_bag(unigram_array: str | Column, bigram_array: str | Column, trigram_array: str | Column) -> Column:
     """Unigrams, then bigrams, then trigrams in one array (the model's input).
 
-    With ``keep_empty`` each empty gram list contributes one '' entry, exactly as
-    if the space-joined strings were split on ' '.
+    Each empty list contributes one '' entry.  The arguments should be
+    columns, not expressions: each is read twice.
     """
-    t = _col(token_array)
-    arrays = [ngram_array(t, n) for n in (1, 2, 3)]
-    if keep_empty:
-        arrays = [_split_like(a) for a in arrays]
-    return F.when(t.isNotNull(), F.concat(*arrays))
+    u = _col(unigram_array)
+    return F.when(u.isNotNull(), F.concat(or_empty_gram(u), or_empty_gram(bigram_array), or_empty_gram(trigram_array)))

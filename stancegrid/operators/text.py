@@ -59,12 +59,22 @@ def sanitize(df: DataFrame, col: str = "body") -> DataFrame:
 
 
 def gram_bag(df: DataFrame, col: str = "body", out: str = "grams", keep_empty: bool = True) -> DataFrame:
-    """Add the gram bag of a text column: unigrams, then bigrams, then trigrams."""
-    return (
-        df.withColumn(_TOKENS, tx.tokens(col))
-        .withColumn(out, tx.gram_bag(_TOKENS, keep_empty=keep_empty))
-        .drop(_TOKENS)
-    )
+    """Add the gram bag of a text column: unigrams, then bigrams, then trigrams.
+
+    Tokens and the three gram lists are computed into their own columns first,
+    so each is evaluated once even though the bag reads them twice.  With
+    ``keep_empty`` an empty list contributes one '' entry; without it the bag
+    holds only real grams.
+    """
+    grams = ["__g1", "__g2", "__g3"]
+    staged = df.withColumn(_TOKENS, tx.tokens(col))
+    for n, name in enumerate(grams, start=1):
+        staged = staged.withColumn(name, tx.ngram_array(_TOKENS, n))
+    if keep_empty:
+        bag = tx.gram_bag(*grams)
+    else:
+        bag = F.when(F.col(_TOKENS).isNotNull(), F.concat(*[F.col(g) for g in grams]))
+    return staged.withColumn(out, bag).drop(_TOKENS, *grams)
 
 
 def explode_grams(df: DataFrame, col: str = "grams", out: str = "gram", distinct: bool = False, keep_empty: bool = True) -> DataFrame:
