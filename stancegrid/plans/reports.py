@@ -10,6 +10,7 @@ exactly checkable; the same operators run on model predictions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stancegrid.constants import US_STATES
 from stancegrid.operators import aggregates as agg
@@ -28,16 +29,24 @@ RATE_SCHEMAS = {
     "top_negative": "title STRING, id STRING, pos DOUBLE, neg DOUBLE",
 }
 
-REPORT_ORDER = {
-    "by_story": ["id"],
-    "by_day": ["date"],
-    "by_state": ["state"],
-    "by_comment_score": ["comment_score"],
-    "by_story_score": ["submission_score"],
-    "count_by_state": ["state"],
+# Row order inside each report file: (column, ascending) pairs.
+_REPORT_ORDER = {
+    "by_story": [("id", True)],
+    "by_day": [("date", True)],
+    "by_state": [("state", True)],
+    "by_comment_score": [("comment_score", True)],
+    "by_story_score": [("submission_score", True)],
+    "count_by_state": [("state", True)],
+    "top_positive": [("pos", False), ("neg", True), ("id", True), ("title", True)],
+    "top_negative": [("neg", False), ("pos", True), ("id", True), ("title", True)],
 }
 
 
+def report_order(name: str) -> list:
+    """Sort columns for the rows of a report file."""
+    return [F.col(c).asc() if up else F.col(c).desc() for c, up in _REPORT_ORDER.get(name, [])]
+
+
 def top_with_titles(story_rates: DataFrame, submissions: DataFrame, by: str, k: int = 10) -> DataFrame:
     """Top-k stories by one share, each joined to its story rows for the title."""
     return joins.attach_titles(agg.top_stories(story_rates, by, k), submissions)
@@ -113,8 +122,9 @@ def comment_count_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def _top(spark: SparkSession, base_dir: str, by: str) -> DataFrame:
     story = agg.by_story(_stand_in(spark, base_dir))
     report = top_with_titles(story, tables.submissions(spark, base_dir), by)
-    folder = tables.work_dir(spark, base_dir, "reports", f"top_{'positive' if by == 'pos' else 'negative'}")
-    return write_and_read_report(spark, report, folder, RATE_SCHEMAS["top_positive"])
+    name = "top_positive" if by == "pos" else "top_negative"
+    folder = tables.work_dir(spark, base_dir, "reports", name)
+    return write_and_read_report(spark, report, folder, RATE_SCHEMAS[name], report_order(name))
 
 
 def top_positive_stories(spark: SparkSession, base_dir: str) -> DataFrame:

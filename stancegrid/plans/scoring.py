@@ -16,7 +16,7 @@ from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, models
 from stancegrid.plans import prepare, training
 from stancegrid.plans.cleaning import GRAM_BAG_SQL_EXPR, GRAM_LISTS_TEMPLATE, spread
-from stancegrid.plans.reports import RATE_SCHEMAS, REPORT_ORDER, build_reports, top_with_titles, write_and_read_report
+from stancegrid.plans.reports import RATE_SCHEMAS, build_reports, report_order, top_with_titles, write_and_read_report
 from stancegrid.sources import files, tables
 from stancegrid.sources.schemas import PREDICTIONS_SCHEMA
 
@@ -76,7 +76,7 @@ def score_comments(spark: SparkSession, base_dir: str, refresh: bool = False) ->
 
 def _report(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
     folder = tables.work_dir(spark, base_dir, "reports", "scored", name)
-    return write_and_read_report(spark, df, folder, RATE_SCHEMAS[name], REPORT_ORDER.get(name))
+    return write_and_read_report(spark, df, folder, RATE_SCHEMAS[name], report_order(name))
 
 
 def scored_sentiment_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,6 +101,10 @@ def top_negative_stories_scored(spark: SparkSession, base_dir: str) -> DataFrame
     return _report(spark, base_dir, "top_negative", top_with_titles(story, tables.submissions(spark, base_dir), "neg"))
 
 
+# Reports with one row per story grow with the data; they keep their partitions.
+UNBOUNDED_REPORTS = ("by_story",)
+
+
 def write_reports(spark: SparkSession, predictions: DataFrame, submissions: DataFrame, out_dir: str) -> DataFrame:
     """Write every report of a predictions table under a new version of ``out_dir``.
 
@@ -110,7 +114,7 @@ def write_reports(spark: SparkSession, predictions: DataFrame, submissions: Data
     written = []
     for name, df in build_reports(predictions, submissions).items():
         path = files.join(run, name)
-        files.write_report(df, path, order_by=REPORT_ORDER.get(name))
+        files.write_report(df, path, order_by=report_order(name), single_file=name not in UNBOUNDED_REPORTS)
         written.append((name, path))
     files.mark_complete(spark, run)
     counted = [

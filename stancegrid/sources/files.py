@@ -178,18 +178,23 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     )
 
 
-def write_report(df: DataFrame, path: str, mode: str = "error", order_by: list[str] | None = None) -> None:
-    """Write a report as a folder holding exactly one headed CSV data file.
-
-    Reports are aggregates, so one partition is small.  The data is moved to it
-    with a shuffle (not ``coalesce``), so the aggregation upstream keeps its
-    parallelism.  Inner quotes are doubled and text is written untrimmed.  An
-    existing folder makes the write fail unless ``mode='overwrite'`` is given.
+def write_report(
+    df: DataFrame, path: str, mode: str = "error", order_by: list | None = None, single_file: bool = True
+) -> None:
+    """Write a report as a folder of headed CSV: one data file, or one per partition.
+
+    A single file suits reports whose size is bounded (a day, state or top-k
+    list); the data is moved to one partition with a shuffle (not
+    ``coalesce``), so the aggregation upstream keeps its parallelism.  A report
+    that grows with the data (one row per story) should pass
+    ``single_file=False`` and keep its partitions.  Inner quotes are doubled
+    and text is written untrimmed.  An existing folder makes the write fail
+    unless ``mode='overwrite'`` is given.
     """
-    one = df.repartition(1)
+    out = df.repartition(1) if single_file else df
     if order_by:
-        one = one.sortWithinPartitions(*order_by)
-    write_csv(one, path, mode=mode)
+        out = out.sortWithinPartitions(*order_by)
+    write_csv(out, path, mode=mode)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

@@ -140,3 +140,37 @@ def test_no_python_worker_in_scoring_plan(spark, trained):
     base, _, _ = trained
     plan = scoring.score_probabilities(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cross_validation_picks_the_best_penalty(spark):
+    base = sf_dir("sf0.01")
+    rows = training.training_rows(spark, base)
+    vec = feat.vectorizer(feat.vocabulary_terms(feat.fit_vocabulary(rows)))
+    train = (
+        vec.transform(rows)
+        .where(feat.split_side("input_id", "neg") == "train")
+        .withColumn("fold", feat.fold_of("input_id", "neg"))
+        .coalesce(1)
+        .cache()
+    )
+    best, metrics = models.cross_validate(train, "neg_target", grid=(0.01, 1.0, 10.0))
+    assert [reg for reg, _ in metrics] == [10.0, 1.0, 0.01]
+    top = max(auc for _, auc in metrics)
+    assert best.getRegParam() == max(reg for reg, auc in metrics if auc == top)
+    train.unpersist()
+
+
+def test_reports_are_written_once_each(spark, trained):
+    import os
+
+    base, _, _ = trained
+    summary = {r.report: (r.path, r.rows) for r in scoring.sentiment_reports(spark, base).collect()}
+    assert set(summary) == {
+        "by_story", "by_day", "by_state", "by_comment_score", "by_story_score", "count_by_state", "top_positive", "top_negative"
+    }
+    predictions = scoring.score_comments(spark, base)
+    assert summary["by_story"][1] == predictions.select("id").distinct().count()
+    for name, (path, _) in summary.items():
+        parts = [f for f in os.listdir(path.replace("file:", "")) if f.startswith("part-")]
+        if name != "by_story":
+            assert len(parts) == 1, name
