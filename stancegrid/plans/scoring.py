@@ -89,6 +89,21 @@ def scored_sentiment_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return _report(spark, base_dir, "by_state", agg.by_state(stored_predictions(spark, base_dir)))
 
 
+def scored_sentiment_by_comment_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares of model-positive and model-negative comments per exact comment score, as a CSV report."""
+    return _report(spark, base_dir, "by_comment_score", agg.by_comment_score(stored_predictions(spark, base_dir)))
+
+
+def scored_sentiment_by_story_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares of model-positive and model-negative comments per exact story score, as a CSV report."""
+    return _report(spark, base_dir, "by_story_score", agg.by_story_score(stored_predictions(spark, base_dir)))
+
+
+def scored_comment_count_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored prediction rows per exact state flair, as a CSV report (equal to the count over scoring rows)."""
+    return _report(spark, base_dir, "count_by_state", agg.count_by_state(stored_predictions(spark, base_dir)))
+
+
 def top_positive_stories_scored(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten stories with the highest model-positive share, with titles, written as a CSV report."""
     story = agg.by_story(stored_predictions(spark, base_dir))

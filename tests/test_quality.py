@@ -31,6 +31,7 @@ def test_queries_match_sql(spark, scale, query, statement):
 
 
 def test_latest_version_wins_with_nulls_lowest(spark):
+    # Made-up captures of two comments, with NULLs and an exact repeat.
     rows = spark.createDataFrame(
         [
             ("a", 1, 5, "old"),
@@ -46,6 +47,7 @@ def test_latest_version_wins_with_nulls_lowest(spark):
 
 
 def test_comment_problems_in_order(spark):
+    # Made-up comments, one per validation outcome.
     comments = spark.createDataFrame(
         [
             ("1", None, "t3_zz"),
@@ -64,6 +66,7 @@ def test_comment_problems_in_order(spark):
 
 
 def test_label_problems_in_order(spark):
+    # Made-up labels, one per validation outcome.
     comments = spark.createDataFrame([("c1",), ("c2",), ("c3",)], "id STRING")
     labels = spark.createDataFrame(
         [("c1", 1), ("c1", -1), ("c2", 0), ("c2", 0), ("c2", None), ("c3", 2), (" c3", 1), ("C1", 1)],

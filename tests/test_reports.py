@@ -20,6 +20,7 @@ def test_one_vs_rest(spark):
 
 
 def test_sarcasm_and_quote_filters(spark):
+    # Made-up comment bodies, one per rule of the two filters.
     bodies = spark.createDataFrame([(b,) for b in ["ok /s", "/r/science", "https://site", None, "ok /S"]], "body STRING")
     assert [r.body for r in filters.drop_sarcasm(bodies).collect()] == ["ok /S"]
     quotes = spark.createDataFrame([(b,) for b in ["&gt; x", "&gtx", None, "x &gt; y", "> x", " &gt;", "&GT x"]], "body STRING")
@@ -60,6 +61,7 @@ def test_days_ignore_session_zone(spark, zone):
 
 
 def test_label_join_multiplies(spark):
+    # Made-up comments and labels: one comment labelled twice, one id in upper case.
     comments = spark.createDataFrame([("c1", "x"), ("c2", "y")], "id STRING, body STRING")
     labels = spark.createDataFrame([("c1", 0, 0, 1), ("c1", 0, 0, -1), ("C1", 0, 0, 1)], "input_id STRING, labeldem INT, labelgop INT, labeldjt INT")
     got = joins.join_labels(comments, labels).collect()
@@ -73,6 +75,7 @@ def _predictions(spark, data):
 
 
 def test_rates_and_counts(spark):
+    # Made-up predictions for one story over two days.
     p = _predictions(
         spark,
         [

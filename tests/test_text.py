@@ -14,7 +14,8 @@ from stancegrid.operators import text as textops
 from stancegrid.plans import cleaning, sql
 from tests.conftest import assert_same_rows, sf_dir
 
-# [input, parsed text, unigrams, bigrams, trigrams], traced by hand from the cleaning rules.
+# Made-up comment texts: [input, parsed text, unigrams, bigrams, trigrams], traced by hand
+# from the cleaning rules.
 GOLDEN = r"""
 ["Good plan, bad timing!", "good plan , bad timing !", "good plan bad timing", "good_plan bad_timing", ""]
 ["It's a well-known fact", "it's a well-known fact", "it's a well-known fact", "it's_a a_well-known well-known_fact", "it's_a_well-known a_well-known_fact"]
