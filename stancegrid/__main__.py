@@ -27,8 +27,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"stancegrid-{args.command}").getOrCreate()
+    from stancegrid import session
     from stancegrid.plans import quality, reports, run, training
 
+    session.apply(spark)
+
     if args.command == "run":
         out = run.sentiment_run(spark, args.tables, refresh_models=args.refresh)
     elif args.command == "train":
