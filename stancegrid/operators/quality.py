@@ -61,7 +61,10 @@ def classify_annotations(annotations: DataFrame, comments: DataFrame, valid=(-1,
     """
     label_ok = F.col("labeldjt").isin(*valid)
     ids = annotations.select("input_id").distinct()
-    known = ids.join(comments.select("id"), ids["input_id"] == comments["id"], "left_semi").withColumn(
+    # Copies of one comment collapse map-side before the semi-join, whose
+    # right side adaptive execution could not split if one id were hot.
+    comment_ids = comments.select("id").distinct()
+    known = ids.join(comment_ids, ids["input_id"] == comment_ids["id"], "left_semi").withColumn(
         "comment_known", F.lit(True)
     )
     ranges = (
@@ -114,7 +117,7 @@ def labelling_sample(comments: DataFrame, annotations: DataFrame, rate: float =
     real = body.isNotNull() & (body != "") & ~body.isin("[deleted]", "[removed]")
     drawn = comments.where(real & (_hash_unit(F.col("id"), seed, "label-sample") < int(rate * 1_000_000)))
     drawn = drawn.select("id").distinct()
-    labelled = annotations.select("input_id")
+    labelled = annotations.select("input_id").distinct()
     return drawn.join(labelled, drawn["id"] == labelled["input_id"], "left_anti")
 
 
