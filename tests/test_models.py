@@ -174,3 +174,18 @@ def test_reports_are_written_once_each(spark, trained):
         parts = [f for f in os.listdir(path.replace("file:", "")) if f.startswith("part-")]
         if name != "by_story":
             assert len(parts) == 1, name
+
+
+def test_run_resumes_and_feeds_charts(spark, trained):
+    from stancegrid.plans import run
+
+    base, path, _ = trained
+    first = {r.report: r.rows for r in run.sentiment_run(spark, base).collect()}
+    again = {r.report: r.rows for r in run.sentiment_run(spark, base).collect()}
+    assert first == again
+    assert training.train_or_load(spark, base) == path
+    charts = {r.chart: r.rows for r in run.report_postprocessing(spark, base).collect()}
+    outlines = spark.read.parquet(f"{base}/state_outlines.parquet").count()
+    assert charts["state_map"] == outlines
+    assert charts["top_titles"] >= 20
+    assert charts["daily_series"] >= 1
