@@ -58,3 +58,49 @@ def test_text_work_is_one_narrow_stage(spark):
 
     plan = _plan(textops.sanitize(comments))
     assert plan.count("Exchange") == 1
+
+
+def test_hot_story_partition_is_split(spark):
+    # Made-up comments where one story holds a third of all rows; broadcasts are
+    # disabled so the comment-to-story join must shuffle.
+    from pyspark.sql import functions as F
+
+    from stancegrid.plans import prepare
+
+    n = 30000
+    comments = spark.range(n).select(
+        F.concat(F.lit("c"), F.col("id").cast("string")).alias("id"),
+        F.concat(F.sha2(F.col("id").cast("string"), 256), F.sha2(F.col("id").cast("string"), 512)).alias("body"),
+        F.when(F.col("id") % 3 == 0, F.lit("t3_hot"))
+        .otherwise(F.concat(F.lit("t3_s"), (F.col("id") % 997).cast("string")))
+        .alias("link_id"),
+        F.col("id").alias("created_utc"),
+        F.lit(None).cast("string").alias("author_flair_text"),
+        F.lit(1).cast("long").alias("score"),
+    )
+    stories = spark.range(997).select(
+        F.concat(F.lit("s"), F.col("id").cast("string")).alias("id"), F.lit("t").alias("title"), F.lit(1).cast("long").alias("score")
+    ).unionByName(spark.createDataFrame([("hot", "t", 1)], "id STRING, title STRING, score BIGINT"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = prepare.scoring_rows(comments.repartition(8), stories)
+        total = rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.length("body")).alias("chars"))
+        assert total.collect()[0].rows == n
+        final = total._jdf.queryExecution().executedPlan().toString()
+        assert "isSkew=true" in final or "skew=true" in final
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
