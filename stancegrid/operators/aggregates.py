@@ -57,6 +57,57 @@ def count_by_state(predictions: DataFrame, allowed=US_STATES) -> DataFrame:
     return rows.groupBy(F.col("author_flair_text").alias("state")).agg(F.count(F.lit(1)).alias("comment_count"))
 
 
+# The groupings of the report set, each computed from one scan of the predictions.
+REPORT_KEYS = ("id", "date", "state", "comment_score", "submission_score")
+
+
+def all_rates(predictions: DataFrame, tz: str = "UTC", allowed=US_STATES) -> DataFrame:
+    """Shares for every report grouping from one scan of the predictions.
+
+    One ``GROUPING SETS`` aggregate computes the per-story, per-day, per-state,
+    per-comment-score and per-story-score shares (plus the row count per
+    state) in a single pass with map-side partial aggregation, instead of one
+    scan per report.  Output: the five key columns (NULL outside their own
+    set), ``grouping`` naming the set, ``Positive``, ``Negative`` and ``rows``.
+    Rows whose flair is not an allowed state fall out of the state set only.
+    """
+    keyed = predictions.select(
+        "id",
+        C.epoch_to_day("created_utc", tz).alias("date"),
+        F.when(F.col("author_flair_text").isin(*allowed), F.col("author_flair_text")).alias("state"),
+        F.col("comments_score").alias("comment_score"),
+        "submission_score",
+        "pos_label",
+        "neg_label",
+    )
+    grouped = keyed.groupingSets([[k] for k in REPORT_KEYS], *REPORT_KEYS).agg(
+        *[F.grouping(k).alias(f"_g_{k}") for k in REPORT_KEYS],
+        F.avg("pos_label").cast("double").alias("Positive"),
+        F.avg("neg_label").cast("double").alias("Negative"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    which = F.lit(None).cast("string")
+    for k in REPORT_KEYS:
+        which = F.when(F.col(f"_g_{k}") == 0, F.lit(k)).otherwise(which)
+    tagged = grouped.withColumn("grouping", which).drop(*[f"_g_{k}" for k in REPORT_KEYS])
+    return tagged.where((F.col("grouping") != "state") | F.col("state").isNotNull())
+
+
+def split_rates(rates: DataFrame) -> dict[str, DataFrame]:
+    """The report frames of ``all_rates``, with the columns of the single-report functions."""
+    def part(key: str) -> DataFrame:
+        return rates.where(F.col("grouping") == key)
+
+    return {
+        "by_story": part("id").select("id", F.col("Positive").alias("pos"), F.col("Negative").alias("neg")),
+        "by_day": part("date").select("date", "Positive", "Negative"),
+        "by_state": part("state").select("state", "Positive", "Negative"),
+        "by_comment_score": part("comment_score").select("comment_score", "Positive", "Negative"),
+        "by_story_score": part("submission_score").select("submission_score", "Positive", "Negative"),
+        "count_by_state": part("state").select("state", F.col("rows").alias("comment_count")),
+    }
+
+
 def top_stories(story_rates: DataFrame, by: str = "pos", k: int = TOP_K) -> DataFrame:
     """First ``k`` stories by ``by`` descending, the other share ascending, then id.
 

@@ -52,19 +52,16 @@ def top_with_titles(story_rates: DataFrame, submissions: DataFrame, by: str, k:
     return joins.attach_titles(agg.top_stories(story_rates, by, k), submissions)
 
 
-def build_reports(predictions: DataFrame, submissions: DataFrame) -> dict[str, DataFrame]:
-    """The seven reports (plus the per-story rates they rank) of one predictions table."""
-    story = agg.by_story(predictions)
-    return {
-        "by_story": story,
-        "by_day": agg.by_day(predictions),
-        "by_state": agg.by_state(predictions),
-        "by_comment_score": agg.by_comment_score(predictions),
-        "by_story_score": agg.by_story_score(predictions),
-        "count_by_state": agg.count_by_state(predictions),
-        "top_positive": top_with_titles(story, submissions, "pos"),
-        "top_negative": top_with_titles(story, submissions, "neg"),
-    }
+def build_reports(rates: DataFrame, submissions: DataFrame) -> dict[str, DataFrame]:
+    """All reports of one predictions table, from its ``aggregates.all_rates``.
+
+    The caller keeps ``rates`` (persisted or stored) so every report reads the
+    aggregate, not the predictions.
+    """
+    reports = agg.split_rates(rates)
+    reports["top_positive"] = top_with_titles(reports["by_story"], submissions, "pos")
+    reports["top_negative"] = top_with_titles(reports["by_story"], submissions, "neg")
+    return reports
 
 
 def write_and_read_report(spark: SparkSession, df: DataFrame, folder: str, schema: str, order=None) -> DataFrame:

@@ -126,8 +126,13 @@ def write_reports(spark: SparkSession, predictions: DataFrame, submissions: Data
     Returns ``report, path, rows`` per report, counted from the written files.
     """
     run = files.next_version_path(spark, out_dir)
+    # One scan of the predictions computes every grouping; the aggregate is
+    # stored once and each report reads it.
+    rates_path = files.join(run, "_rates")
+    files.write_parquet(agg.all_rates(predictions), rates_path)
+    rates = files.read_parquet(spark, rates_path)
     written = []
-    for name, df in build_reports(predictions, submissions).items():
+    for name, df in build_reports(rates, submissions).items():
         path = files.join(run, name)
         files.write_report(df, path, order_by=report_order(name), single_file=name not in UNBOUNDED_REPORTS)
         written.append((name, path))

@@ -158,3 +158,25 @@ def test_filters_reach_the_scan(spark):
     assert pushed in plan
     assert "ReadSchema: struct<body:string,author_flair_text:string,link_id:string,created_utc:bigint,score:bigint>" in plan
     assert "ReadSchema: struct<id:string,title:string,score:bigint>" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_pass_rates_equal_separate_reports(spark, scale):
+    from stancegrid.plans import prepare
+
+    base = sf_dir(scale)
+    tables = {t: spark.read.parquet(f"{base}/{t}.parquet") for t in ("comments", "submissions", "annotations")}
+    predictions = prepare.stand_in_predictions(tables["comments"], tables["submissions"], tables["annotations"]).cache()
+    parts = agg.split_rates(agg.all_rates(predictions))
+    separate = {
+        "by_story": agg.by_story(predictions),
+        "by_day": agg.by_day(predictions),
+        "by_state": agg.by_state(predictions),
+        "by_comment_score": agg.by_comment_score(predictions),
+        "by_story_score": agg.by_story_score(predictions),
+        "count_by_state": agg.count_by_state(predictions),
+    }
+    for name, df in separate.items():
+        assert parts[name].columns == df.columns, name
+        assert sorted(map(tuple, parts[name].collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr), name
+    predictions.unpersist()
