@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, models
+from stancegrid.operators import text as textops
 from stancegrid.plans import prepare, training
 from stancegrid.plans.cleaning import GRAM_BAG_SQL_EXPR, GRAM_LISTS_TEMPLATE, spread
 from stancegrid.plans.reports import RATE_SCHEMAS, build_reports, report_order, top_with_titles, write_and_read_report
@@ -28,8 +29,7 @@ def score_rows(rows: DataFrame, model) -> DataFrame:
 
 
 def prepare_grams(rows: DataFrame) -> DataFrame:
-    from stancegrid.operators import text as textops
-
+    """Replace the ``body`` of scoring rows by its gram bag."""
     return textops.gram_bag(rows, "body", "grams").drop("body")
 
 
