@@ -30,6 +30,18 @@ def join_labels(comments: DataFrame, annotations: DataFrame, extra: tuple[str, .
     return joined.select("input_id", "body", "labeldem", "labelgop", "labeldjt", *extra)
 
 
+def join_stories(rows: DataFrame, submissions: DataFrame, prefix: str = STORY_PREFIX, link_col: str = "link_id") -> DataFrame:
+    """Join rows to every story whose id is ``link_col`` with every prefix removed.
+
+    Adds ``title`` and ``submission_score``; rows without a story drop out and a
+    story stored twice doubles its rows.
+    """
+    keyed = rows.withColumn("__story_key", C.submission_key(link_col, prefix))
+    s = submissions.select(F.col("id").alias("__story_id"), "title", F.col("score").alias("submission_score"))
+    joined = keyed.join(s, keyed["__story_key"] == s["__story_id"], "inner")
+    return joined.drop("__story_key", "__story_id")
+
+
 def join_submissions(comments: DataFrame, submissions: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
     """Join comments to every story whose id is the link_id with every prefix removed.
 
@@ -44,10 +56,8 @@ def join_submissions(comments: DataFrame, submissions: DataFrame, prefix: str =
         "created_utc",
         "author_flair_text",
         F.col("score").alias("comments_score"),
-        C.submission_key("link_id", prefix).alias("story_key"),
     )
-    s = submissions.select(F.col("id").alias("story_id"), "title", F.col("score").alias("submission_score"))
-    joined = c.join(s, c["story_key"] == s["story_id"], "inner")
+    joined = join_stories(c, submissions, prefix, link_col="id")
     return joined.select(
         "comment_id",
         "id",

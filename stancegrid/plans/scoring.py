@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancegrid.operators import aggregates as agg
-from stancegrid.operators import filters, models
+from stancegrid.operators import filters, joins, models
 from stancegrid.operators import text as textops
 from stancegrid.plans import prepare, training
 from stancegrid.plans.cleaning import GRAM_BAG_SQL_EXPR, GRAM_LISTS_TEMPLATE, spread
@@ -22,10 +22,25 @@ from stancegrid.sources import files, tables
 from stancegrid.sources.schemas import PREDICTIONS_SCHEMA
 
 
-def score_rows(rows: DataFrame, model) -> DataFrame:
-    """Scoring rows (with ``body``) to predictions: gram bag, both heads, thresholds."""
-    scored = models.score(prepare_grams(rows), model)
-    return filters.threshold_labels(scored).select(*prepare.PREDICTION_COLUMNS)
+def score_comment_rows(comments: DataFrame, model, as_float: bool = True) -> DataFrame:
+    """Both heads' probabilities for every scoreable comment, before any join.
+
+    Output: ``id`` (the link_id), ``created_utc``, ``author_flair_text``,
+    ``comments_score``, ``pos_prob``, ``neg_prob``.  Cleaning and scoring are
+    narrow, per-comment work; doing them before the story join keeps the
+    comment bodies out of the join's shuffle and scores a comment once even
+    when its story was stored twice.
+    """
+    rows = filters.scoreable(comments).select(
+        F.col("link_id").alias("id"), "body", "created_utc", "author_flair_text", F.col("score").alias("comments_score")
+    )
+    return models.score(prepare_grams(rows), model, as_float)
+
+
+def score_rows(comments: DataFrame, submissions: DataFrame, model) -> DataFrame:
+    """Comments to predictions: clean, score and threshold each comment, then join its stories."""
+    labelled = filters.threshold_labels(score_comment_rows(comments, model)).drop("pos_prob", "neg_prob")
+    return joins.join_stories(labelled, submissions, link_col="id").select(*prepare.PREDICTION_COLUMNS)
 
 
 def prepare_grams(rows: DataFrame) -> DataFrame:
@@ -47,7 +62,8 @@ def stored_predictions(spark: SparkSession, base_dir: str, refresh: bool = False
     model_path = training.train_or_load(spark, base_dir)
 
     def build() -> DataFrame:
-        return score_rows(_scoring_rows(spark, base_dir), training.load_heads(model_path))
+        comments = spread(tables.comments(spark, base_dir))
+        return score_rows(comments, tables.submissions(spark, base_dir), training.load_heads(model_path))
 
     return files.load_or_build(
         spark, predictions_path(spark, base_dir, model_path), build, refresh, schema=PREDICTIONS_SCHEMA
@@ -65,8 +81,9 @@ def scoring_input(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both heads' class probabilities (32-bit) for every scoring row."""
     model = training.load_heads(training.train_or_load(spark, base_dir))
-    scored = models.score(prepare_grams(_scoring_rows(spark, base_dir)), model)
-    return scored.select("id", "created_utc", "comments_score", "pos_prob", "neg_prob")
+    scored = score_comment_rows(spread(tables.comments(spark, base_dir)), model)
+    joined = joins.join_stories(scored, tables.submissions(spark, base_dir), link_col="id")
+    return joined.select("id", "created_utc", "comments_score", "pos_prob", "neg_prob")
 
 
 def score_comments(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:

@@ -108,8 +108,8 @@ def start_score_comments(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score arriving comments with stored heads (loaded once by the caller) and append predictions."""
-    rows = joins.join_submissions(filters.scoreable(read_landing(spark, landing, fmt, max_files_per_trigger)), submissions)
-    return _append_parquet(score_rows(rows, model), table, checkpoint, available_now, "score")
+    comments = read_landing(spark, landing, fmt, max_files_per_trigger)
+    return _append_parquet(score_rows(comments, submissions, model), table, checkpoint, available_now, "score")
 
 
 def _publish_versions(table: str):
