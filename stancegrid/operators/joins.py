@@ -18,14 +18,35 @@ from stancegrid.constants import STORY_PREFIX
 from stancegrid.functions import columns as C
 
 
-def join_labels(comments: DataFrame, annotations: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+# Label tables up to this many rows are broadcast to the comment scan.
+LABELS_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows, else unchanged.
+
+    The count is one pass over ``df`` (meant for narrow, small tables such as
+    the hand labels).  Beyond the limit the caller's join stays a shuffle join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def join_labels(
+    comments: DataFrame,
+    annotations: DataFrame,
+    extra: tuple[str, ...] = (),
+    broadcast_rows: int = LABELS_BROADCAST_ROWS,
+) -> DataFrame:
     """Pair every comment row with every annotation row whose input_id equals its id.
 
     Output: ``input_id, body, labeldem, labelgop, labeldjt`` plus any ``extra``
-    comment columns.
+    comment columns.  The labelled sample is a small share of the corpus: when
+    its measured size allows, it is broadcast, so the comment bodies are
+    matched where they are read instead of being shuffled to find the few
+    that carry labels.
     """
     c = comments.select("id", "body", *extra)
-    a = annotations.select("input_id", "labeldem", "labelgop", "labeldjt")
+    a = broadcast_if_small(annotations.select("input_id", "labeldem", "labelgop", "labeldjt"), broadcast_rows)
     joined = c.join(a, c["id"] == a["input_id"], "inner")
     return joined.select("input_id", "body", "labeldem", "labelgop", "labeldjt", *extra)
 

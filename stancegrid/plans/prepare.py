@@ -62,7 +62,7 @@ def stand_in_predictions(comments: DataFrame, submissions: DataFrame, annotation
     comment labelled twice counts twice and an unlabelled one not at all.
     """
     rows = scoring_rows(comments, submissions)
-    a = annotations.select("input_id", "labeldjt")
+    a = joins.broadcast_if_small(annotations.select("input_id", "labeldjt"), joins.LABELS_BROADCAST_ROWS)
     joined = rows.join(a, rows["comment_id"] == a["input_id"], "inner")
     return joined.select(
         "id",

@@ -104,3 +104,19 @@ def test_hot_story_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_labels_broadcast_only_under_the_limit(spark):
+    from stancegrid.operators import joins
+
+    base = sf_dir("sf0.01")
+    comments = spark.read.parquet(f"{base}/comments.parquet")
+    labels = spark.read.parquet(f"{base}/annotations.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = _plan(joins.join_labels(comments, labels))
+        large = _plan(joins.join_labels(comments, labels, broadcast_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
+    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
