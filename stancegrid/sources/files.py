@@ -13,12 +13,15 @@ half-way leaves a version nobody reads.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION_DIR = re.compile(r"^v=(\d+)$")
+# A version folder: its number, then a suffix unique to the writer, so two
+# jobs building the same table at once never write into one folder.
+_VERSION_DIR = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
 
 # --------------------------------------------------------------------------- paths
@@ -61,40 +64,33 @@ def join(base: str, *parts: str) -> str:
     return out
 
 
-def list_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the finished versions stored under ``path``, ascending."""
+def _versions(spark: SparkSession, path: str, complete_only: bool) -> list[tuple[int, str]]:
     if not path_exists(spark, path):
         return []
-    p, fs = _hadoop_path(spark, path)
     found = []
-    for status in fs.listStatus(p):
-        m = _VERSION_DIR.match(status.getPath().getName())
-        if m and status.isDirectory() and is_complete(spark, status.getPath().toString()):
-            found.append(int(m.group(1)))
+    for name, full, is_dir in list_children(spark, path):
+        m = _VERSION_DIR.match(name)
+        if m and is_dir and (not complete_only or is_complete(spark, full)):
+            found.append((int(m.group(1)), name))
     return sorted(found)
 
 
-def _all_version_numbers(spark: SparkSession, path: str) -> list[int]:
-    if not path_exists(spark, path):
-        return []
-    p, fs = _hadoop_path(spark, path)
-    return sorted(
-        int(m.group(1))
-        for m in (_VERSION_DIR.match(s.getPath().getName()) for s in fs.listStatus(p))
-        if m
-    )
+def list_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the finished versions stored under ``path``, ascending."""
+    return [n for n, _ in _versions(spark, path, complete_only=True)]
 
 
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest finished version, or None if there is none."""
-    versions = list_versions(spark, path)
-    return join(path, f"v={versions[-1]:06d}") if versions else None
+    versions = _versions(spark, path, complete_only=True)
+    return join(path, versions[-1][1]) if versions else None
 
 
 def next_version_path(spark: SparkSession, path: str) -> str:
     """Folder for a new version, numbered after every version ever started."""
-    numbers = _all_version_numbers(spark, path)
-    return join(path, f"v={(numbers[-1] + 1 if numbers else 1):06d}")
+    versions = _versions(spark, path, complete_only=False)
+    number = versions[-1][0] + 1 if versions else 1
+    return join(path, f"v={number:06d}-{uuid.uuid4().hex[:8]}")
 
 
 # --------------------------------------------------------------------------- readers

@@ -118,7 +118,7 @@ def test_unfinished_versions_are_ignored(spark):
     path = _fresh("stored")
     os.makedirs(os.path.join(path, "v=000001"))
     assert files.latest_version_path(spark, path) is None
-    assert files.next_version_path(spark, path).endswith("v=000002")
+    assert files.next_version_path(spark, path).rsplit("/", 1)[-1].startswith("v=000002-")
 
 
 def test_staging_reads_dumps_once(spark):
