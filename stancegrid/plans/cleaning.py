@@ -64,14 +64,17 @@ def parsed_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space-joined word tokens of each body (sentence marks left out)."""
     return textops.ngrams(_comments(spark, base_dir), n=1).select("id", "unigrams")
 
 
 def bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space-joined 'a_b' pairs of adjacent word tokens of each body, never across a mark."""
     return textops.ngrams(_comments(spark, base_dir), n=2).select("id", "bigrams")
 
 
 def trigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space-joined 'a_b_c' runs of three adjacent word tokens of each body, never across a mark."""
     return textops.ngrams(_comments(spark, base_dir), n=3).select("id", "trigrams")
 
 
