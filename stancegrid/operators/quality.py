@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stancegrid.constants import STORY_PREFIX
 from stancegrid.functions import columns as C
+from stancegrid.operators.joins import broadcast_if_small
 
 
 def latest_per_key(df: DataFrame, key: str = "id", order=("retrieved_on", "score")) -> DataFrame:
@@ -33,21 +34,37 @@ def _hash_unit(key: Column, seed: int, salt: str, buckets: int = 1_000_000) -> C
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), key), F.lit(buckets))
 
 
-def classify_comments(comments: DataFrame, submissions: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
+# Orphan link sets up to this many links are broadcast to the comment scan.
+ORPHAN_LINKS_BROADCAST = 2_000_000
+
+
+def classify_comments(
+    comments: DataFrame,
+    submissions: DataFrame,
+    prefix: str = STORY_PREFIX,
+    broadcast_links: int = ORPHAN_LINKS_BROADCAST,
+) -> DataFrame:
     """Every comment row with ``problem``: 'null_body', 'bad_link', 'orphan_story' or NULL.
 
-    The checks apply in that order and the first failing one is kept.  Story
-    ids are reduced to distinct values before the join, so a re-crawled story
-    never multiplies comment rows.
+    The checks apply in that order and the first failing one is kept.  Being
+    an orphan depends on the link alone, so the orphan links are found among
+    the distinct links (a narrow aggregate) and only that set meets the
+    comment rows: broadcast when a count shows it is small, so the comments
+    themselves are never shuffled; a shuffle join beyond that size.
     """
-    story_ids = submissions.select(F.col("id").alias("story_id")).distinct().withColumn("story_known", F.lit(True))
     well_formed = F.coalesce(F.col("link_id").rlike(f"^{prefix}[a-z0-9]+\\z"), F.lit(False))
-    keyed = comments.withColumn("_story_key", F.when(well_formed, C.submission_key("link_id", prefix)))
-    joined = keyed.join(story_ids, keyed["_story_key"] == story_ids["story_id"], "left")
+    links = comments.where(well_formed).select("link_id").distinct()
+    links = links.withColumn("_story_key", C.submission_key("link_id", prefix))
+    story_ids = submissions.select(F.col("id").alias("story_id")).distinct()
+    orphans = links.join(story_ids, links["_story_key"] == story_ids["story_id"], "left_anti").select(
+        F.col("link_id").alias("_orphan_link"), F.lit(True).alias("_orphan")
+    )
+    orphans = broadcast_if_small(orphans, broadcast_links)
+    joined = comments.join(orphans, comments["link_id"] == orphans["_orphan_link"], "left")
     problem = (
         F.when(F.col("body").isNull(), "null_body")
         .when(~well_formed, "bad_link")
-        .when(F.col("story_known").isNull(), "orphan_story")
+        .when(F.col("_orphan").isNotNull(), "orphan_story")
     )
     return joined.withColumn("problem", problem).select(*comments.columns, "problem")
 
