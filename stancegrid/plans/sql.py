@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stancegrid.constants import US_STATES
 from stancegrid.functions import text as tx
+from stancegrid.plans.cleaning import spread
 from stancegrid.sources import tables
 
 
@@ -82,10 +83,14 @@ def register_views(spark: SparkSession, **frames: DataFrame) -> None:
 
 
 def register_tables(spark: SparkSession, base_dir: str) -> None:
-    """The four input tables of a folder as views, plus the SQL functions."""
+    """The four input tables of a folder as views, plus the SQL functions.
+
+    The comments view is spread over the cluster's cores when the table
+    arrives in fewer splits, since SQL over it usually cleans text.
+    """
     register_views(
         spark,
-        comments=tables.comments(spark, base_dir),
+        comments=spread(tables.comments(spark, base_dir)),
         submissions=tables.submissions(spark, base_dir),
         annotations=tables.annotations(spark, base_dir),
         state_outlines=tables.state_outlines(spark, base_dir),
