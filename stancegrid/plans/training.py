@@ -156,16 +156,26 @@ def cross_validate_heads(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weights of both stored heads per vocabulary term, plus each intercept (term_index -1).
 
-    The weights live in the model on the Spark driver; their number is bounded
-    by the vocabulary cap.
+    The coefficient vectors live in the models on the Spark driver (their size
+    is bounded by the vocabulary cap); each head becomes one row holding its
+    weights and the vocabulary, which Spark explodes into one row per term.
     """
     model = load_heads(train_or_load(spark, base_dir))
     terms = models.vocabulary_of(model)
-    rows = []
-    for head, lr in models.head_models(model).items():
-        rows += [(head, i, terms[i], float(w)) for i, w in enumerate(lr.coefficients.toArray())]
-        rows.append((head, -1, None, float(lr.intercept)))
-    return spark.createDataFrame(rows, "head STRING, term_index INT, gram STRING, weight DOUBLE")
+    heads = spark.createDataFrame(
+        [(head, lr.coefficients.toArray().tolist(), float(lr.intercept), terms) for head, lr in models.head_models(model).items()],
+        "head STRING, weights ARRAY<DOUBLE>, intercept DOUBLE, terms ARRAY<STRING>",
+    )
+    per_term = heads.select("head", F.posexplode(F.arrays_zip("weights", "terms")).alias("term_index", "wt")).select(
+        "head",
+        F.col("term_index").cast("int").alias("term_index"),
+        F.col("wt.terms").alias("gram"),
+        F.col("wt.weights").alias("weight"),
+    )
+    intercepts = heads.select(
+        "head", F.lit(-1).alias("term_index"), F.lit(None).cast("string").alias("gram"), F.col("intercept").alias("weight")
+    )
+    return per_term.unionByName(intercepts)
 
 
 def holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
