@@ -16,6 +16,10 @@ Subpackages:
   aggregates, features, models, data quality, sketches)
 * ``plans``      -- end-to-end jobs over a folder of tables, one per query
 * ``streaming``  -- Structured Streaming versions of staging, scoring and rollups
+
+Also: ``constants`` (the values that define results: state names, markers,
+thresholds, seeds), ``session`` (the adaptive-execution settings the jobs
+rely on) and a command line, ``python -m stancegrid``.
 """
 
 __version__ = "0.1.0"
