@@ -39,6 +39,18 @@ from stancegrid.sources.schemas import COMMENTS_SCHEMA
 
 _FORMATS = ("json", "parquet", "csv")
 
+# Static tables up to this many rows are broadcast to every micro-batch.
+STATIC_BROADCAST_ROWS = 2_000_000
+
+
+def _static(df: DataFrame) -> DataFrame:
+    """A static side of a stream-static join, counted once when the job starts.
+
+    Small enough, it is broadcast, so no micro-batch shuffles it; otherwise
+    each micro-batch joins it with a shuffle.
+    """
+    return joins.broadcast_if_small(df, STATIC_BROADCAST_ROWS)
+
 
 def read_landing(spark: SparkSession, landing: str, fmt: str = "json", max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of comment rows with the fixed schema."""
@@ -109,7 +121,8 @@ def start_score_comments(
 ) -> StreamingQuery:
     """Score arriving comments with stored heads (loaded once by the caller) and append predictions."""
     comments = read_landing(spark, landing, fmt, max_files_per_trigger)
-    return _append_parquet(score_rows(comments, submissions, model), table, checkpoint, available_now, "score")
+    stories = _static(submissions.select("id", "title", "score"))
+    return _append_parquet(score_rows(comments, stories, model), table, checkpoint, available_now, "score")
 
 
 def _publish_versions(table: str):
@@ -156,7 +169,8 @@ def start_daily_sentiment(
 ) -> StreamingQuery:
     """Running daily shares of hand-labelled scoring rows; every row counts, however late."""
     comments = read_landing(spark, landing, fmt, max_files_per_trigger)
-    labelled = prepare.stand_in_predictions(comments, submissions, annotations)
+    stories = _static(submissions.select("id", "title", "score"))
+    labelled = prepare.stand_in_predictions(comments, stories, annotations)
     daily = labelled.groupBy(C.epoch_to_day("created_utc", tz).alias("date")).agg(
         F.sum("pos_label").alias("pos_rows"), F.sum("neg_label").alias("neg_rows"), F.count(F.lit(1)).alias("rows")
     )
@@ -180,5 +194,5 @@ def start_state_counts(
 ) -> StreamingQuery:
     """Running count of scoring rows per exact US state flair."""
     comments = read_landing(spark, landing, fmt, max_files_per_trigger)
-    rows = joins.join_submissions(filters.scoreable(comments), submissions)
+    rows = joins.join_submissions(filters.scoreable(comments), _static(submissions.select("id", "title", "score")))
     return _publish_running(agg.count_by_state(rows), table, checkpoint, available_now, "states")
