@@ -20,15 +20,27 @@ from stancegrid.functions import columns as C
 
 # Label tables up to this many rows are broadcast to the comment scan.
 LABELS_BROADCAST_ROWS = 2_000_000
+# No side larger than this (measured from its values) is broadcast.
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows, else unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of data.
 
-    The count is one pass over ``df`` (meant for narrow, small tables such as
-    the hand labels).  Beyond the limit the caller's join stays a shuffle join.
+    One pass over at most ``max_rows + 1`` rows counts them and adds up the
+    bytes of their values (strings by their UTF-8 length, other columns at 8
+    bytes).  Beyond either limit ``df`` is returned unchanged and the caller's
+    join stays a shuffle join.  Meant for narrow sides such as hand labels.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    sizes = [
+        F.coalesce(F.octet_length(F.col(c)), F.lit(0)) if t == "string" else F.lit(8) for c, t in df.dtypes
+    ]
+    row_bytes = sizes[0]
+    for size in sizes[1:]:
+        row_bytes = row_bytes + size
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def join_labels(

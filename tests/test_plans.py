@@ -120,3 +120,15 @@ def test_labels_broadcast_only_under_the_limit(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
     assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
+
+
+def test_broadcast_check_bounds_bytes(spark):
+    from stancegrid.operators import joins
+
+    # Made-up rows: few, but with long text.
+    rows = spark.createDataFrame([(str(i), "x" * 1000) for i in range(50)], "id STRING, title STRING")
+    assert "ResolvedHint" in rows.transform(lambda d: joins.broadcast_if_small(d, 100))._jdf.queryExecution().analyzed().toString()
+    kept = joins.broadcast_if_small(rows, 100, max_bytes=10_000)
+    assert "ResolvedHint" not in kept._jdf.queryExecution().analyzed().toString()
+    few_rows = joins.broadcast_if_small(rows, 10)
+    assert "ResolvedHint" not in few_rows._jdf.queryExecution().analyzed().toString()
