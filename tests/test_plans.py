@@ -132,3 +132,13 @@ def test_broadcast_check_bounds_bytes(spark):
     assert "ResolvedHint" not in kept._jdf.queryExecution().analyzed().toString()
     few_rows = joins.broadcast_if_small(rows, 10)
     assert "ResolvedHint" not in few_rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_spread_only_reshuffles_narrow_inputs(spark):
+    from stancegrid.plans.cleaning import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
