@@ -145,3 +145,16 @@ def test_merging_batches_keeps_latest_versions(spark):
 
     assert _multiset(staging.read_merged_comments(spark, table)) == _multiset(latest_per_key(comments))
     assert staging.read_merged_comments(spark, table).schema == COMMENTS_SCHEMA
+
+
+def test_staging_refresh_builds_a_new_version(spark):
+    base = sf_dir("sf0.001")
+    labels = spark.read.parquet(f"{base}/annotations.parquet")
+    csv = _fresh("labels-csv")
+    staging.write_annotations_csv(labels.repartition(1), csv)
+    out = _fresh("staged")
+    first = staging.stage_raw_inputs(spark, {"annotations": csv}, out)["annotations"]
+    again = staging.stage_raw_inputs(spark, {"annotations": csv}, out, refresh=True)["annotations"]
+    assert first.inputFiles() != again.inputFiles()
+    assert files.list_versions(spark, f"{out}/annotations") == [1, 2]
+    assert _multiset(again) == _multiset(labels)
