@@ -6,18 +6,13 @@ and one is put in front.  ``Normaliser`` does the same and records for every
 normalised byte where it came from, so each piece of the encoding is projected
 back to a span of bytes in the original text.  The spans follow each other
 without gaps from the first byte to the last.
-
-Where the model changes nothing but spaces and no piece reaches over a space,
-words are encoded one by one and remembered, which gives the same ids as encoding
-the whole text at a fraction of the time.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
-from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +24,8 @@ from stancegrid.llm.frames import documents
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+# Documents encoded together.
+AT_ONCE = 200
 
 
 class Normaliser:
@@ -101,9 +98,7 @@ class Normaliser:
 
 
 class PieceEncoder:
-    """Encodes texts with one model, remembering the ids of words that follow a space."""
-
-    MAX_WORDS = 700_000
+    """Encodes texts with one model and projects the pieces to the original text."""
 
     def __init__(self, path: str):
         self.processor = SentencePieceProcessor(model_file=path)
@@ -111,57 +106,36 @@ class PieceEncoder:
         model.ParseFromString(self.processor.serialized_model_proto())
         spec = model.normalizer_spec
         self.normalise = Normaliser(spec)
-        # Words are independent if spaces are kept as they are and stand only at the start of pieces.
-        self.by_word = (
+        # Where normalisation changes nothing but spaces, a piece always stands for as many bytes.
+        self.only_spaces = (
             not spec.precompiled_charsmap
             and spec.add_dummy_prefix
             and not spec.remove_extra_whitespaces
             and model.trainer_spec.byte_fallback
-            and not any(SPACE in piece.piece.lstrip(SPACE) for piece in model.pieces)
         )
-        self.words: dict[str, bytes] = {}
-        # Bytes of the original text that each piece stands for where only spaces change.
         sizes = [len(piece.piece.replace(SPACE, " ").encode()) for piece in model.pieces]
         self.sizes = np.array([1 if self.processor.is_byte(i) else n for i, n in enumerate(sizes)], np.int32)
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text and the byte of the text at which each piece ends."""
+    def projected(self, text: str) -> np.ndarray:
+        """The byte of the text at which each of its pieces ends, through the normalised text."""
         pieces = self.processor.encode(text, out_type=str)
-        ids = np.array([self.processor.piece_to_id(piece) for piece in pieces], np.int32)
-        sizes = [1 if self.processor.is_byte(int(i)) else len(piece.encode()) for i, piece in zip(ids, pieces)]
+        is_byte = (self.processor.is_byte(self.processor.piece_to_id(piece)) for piece in pieces)
+        sizes = [1 if byte else len(piece.encode()) for byte, piece in zip(is_byte, pieces)]
         origins = np.array(self.normalise(text)[1], np.int32)
         ends = origins[np.cumsum(sizes, dtype=np.int64)] if pieces else np.zeros(0, np.int32)
-        if pieces:
-            ends[-1] = origins[-1]
-        return ids, ends
-
-    def _remember(self, words: set[str]) -> None:
-        """Encode the new ones among words, each with the space before it; a word may start with more spaces."""
-        new = [word for word in words if word not in self.words]
-        if len(self.words) + len(new) > self.MAX_WORDS:
-            self.words, new = {}, list(words)
-        self.words.update(zip(new, (array("i", ids).tobytes() for ids in self.processor.encode(new, num_threads=1))))
-        self.words[""] = array("i", [self.processor.piece_to_id(SPACE)]).tobytes()
+        ends[-1:] = origins[-1]
+        return ends
 
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """``encode`` for every text."""
-        split = []
-        for text in texts:
-            if not self.by_word or not text or SPACE in text:
-                split.append(None)
-            elif "  " in text or text[0] == " " or text[-1] == " ":  # all but one space belong to the word after them
-                split.append([word[1:] for word in re.findall(r" +[^ ]*", " " + text)])
-            else:
-                split.append(text.split(" "))
-        self._remember(set().union(*filter(None, split)))
+        """The ids of each text and the byte of the text at which each piece ends."""
         found = []
-        for text, words in zip(texts, split):
-            if words is None:
-                found.append(self.encode(text))
-                continue
-            ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-            # The first word's space is not part of the text.
-            found.append((ids, np.cumsum(self.sizes[ids], dtype=np.int32) - 1))
+        for text, ids in zip(texts, self.processor.encode(texts, num_threads=1)):
+            ids = np.array(ids, np.int32)
+            if self.only_spaces and SPACE not in text:
+                # The space in front is not part of the text.
+                found.append((ids, np.cumsum(self.sizes[ids], dtype=np.int32) - 1))
+            else:
+                found.append((ids, self.projected(text)))
         return found
 
 
@@ -179,22 +153,27 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
 
 
-def encode_pieces(text: Column, path: str | None = None) -> Column:
-    """A struct of each text's piece ``ids`` and of ``ends``, the byte of the text after each piece.
+def encode_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
+    """Every document's doc_id, its piece ``ids``, and ``ends``, the byte of the text after each piece.
 
     Piece i covers the bytes from the end of the piece before it to its own.
     ``path`` names the model file; without it the one in TOKENIZER_DIR is used.  A
-    null text counts as empty and has no pieces.
+    null text counts as empty and has no pieces; repeated rows give repeated rows.
     """
     path = model_path(path)
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(path)
-        texts = [text or "" for text in texts.to_pylist()]
-        found = [f for i in range(0, len(texts), 500) for f in encoder(texts[i : i + 500])]
-        return pa.StructArray.from_arrays([_lists([f[0] for f in found]), _lists([f[1] for f in found])], ["ids", "ends"])
+        for batch in batches:
+            for begin in range(0, batch.num_rows, AT_ONCE):  # the ids of a whole batch would take much memory
+                part = batch.slice(begin, AT_ONCE)
+                found = encoder([text or "" for text in part.column(1).to_pylist()])
+                columns = [part.column(0), _lists([f[0] for f in found]), _lists([f[1] for f in found])]
+                yield pa.record_batch(columns, ["doc_id", "ids", "ends"])
 
-    return F.arrow_udf(encode, "ids array<int>, ends array<int>").asNondeterministic()(text)
+    kind = docs.schema[doc_id].dataType.simpleString()
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return source.mapInArrow(encode, f"doc_id {kind}, ids array<int>, ends array<int>")
 
 
 def decode_pieces(ids: Column, path: str | None = None) -> Column:
@@ -210,11 +189,10 @@ def decode_pieces(ids: Column, path: str | None = None) -> Column:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and digest of every document's piece ids, the bytes its spans cover, and a digest of the decoded text."""
-    docs = documents(spark, base_dir).select("doc_id", encode_pieces(F.col("text")).alias("e"))
-    return docs.select(
+    return encode_documents(documents(spark, base_dir)).select(
         "doc_id",
-        F.size("e.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("e.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("e.ids")), 256).alias("decoded_sha256"),
-        F.coalesce(F.try_element_at("e.ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_bytes"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_pieces(F.col("ids")), 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_bytes"),
     )
