@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancegrid.llm.frames import spare_name
+from stancegrid.llm.frames import spare_name, stored
 from stancegrid.sources.tables import read_table
 
 # Site policy: (rule, verdict).
@@ -83,6 +83,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     decided = decided.select(
         F.col("host").alias("site"), "start", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict")
     )
+    # Written first, the sites with a rule have a known size: a small table is broadcast, and no URL is shuffled.
+    decided = stored(decided, "site-verdicts")
     on = (parsed["host"] == decided["site"]) & (F.substring(parsed["path"], 1, lengths[-1]) == decided["start"])
     joined = parsed.join(decided, on, "left").drop("site", "start")
     return joined.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
