@@ -24,16 +24,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["run", "train", "reports", "quality"])
     parser.add_argument("tables", help="folder holding comments/submissions/annotations/state_outlines .parquet")
     parser.add_argument("--refresh", action="store_true", help="retrain and rescore instead of reusing stored results")
+    for name in ("comments", "submissions", "annotations"):
+        parser.add_argument(f"--{name}", metavar="DUMP", help=f"raw {name} that 'run' stages in the folder first")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"stancegrid-{args.command}").getOrCreate()
     from stancegrid import session
-    from stancegrid.plans import quality, reports, run, training
+    from stancegrid.plans import quality, reports, run, staging, training
 
     session.apply(spark)
 
+    dumps = {name: path for name in staging.SOURCES if (path := getattr(args, name))}
     if args.command == "run":
-        out = run.sentiment_run(spark, args.tables, refresh_models=args.refresh)
+        out = run.sentiment_run(spark, args.tables, refresh_models=args.refresh, dumps=dumps)
     elif args.command == "train":
         out = training.train_sentiment_models(spark, args.tables, refresh=args.refresh)
     elif args.command == "reports":

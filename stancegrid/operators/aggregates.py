@@ -133,9 +133,13 @@ def daily_series(daily: DataFrame, date_col: str = "date", exclude=BAD_DAYS) ->
     Days without rates, and the excluded days, have NULL ``Positive`` and
     ``Negative``.  No bounds (no day left) gives no rows.
     """
-    rates = filters.exclude_dates(
-        daily.select(C.parse_date(date_col).alias("date"), "Positive", "Negative"), "date", exclude
+    rates = daily.select(C.parse_date(date_col).alias("date"), "Positive", "Negative").where("date is not null")
+    rates = filters.exclude_dates(rates, "date", exclude)
+    # Each day fills the gap up to the next one; the window holds one row a day.
+    last = F.date_sub(F.lead("date").over(Window.orderBy("date")), 1)
+    days = F.sequence("date", F.greatest("date", last), F.expr("INTERVAL 1 DAY"))
+    filled = rates.withColumn("days", days).select(F.posexplode("days").alias("gap", "day"), "Positive", "Negative")
+    own = F.col("gap") == 0
+    return filled.select(
+        F.col("day").alias("date"), F.when(own, F.col("Positive")).alias("Positive"), F.when(own, F.col("Negative")).alias("Negative")
     )
-    bounds = date_bounds(daily, date_col, exclude).where(F.col("first_day").isNotNull())
-    calendar = bounds.select(F.explode(F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))).alias("date"))
-    return calendar.join(rates, "date", "left").select("date", "Positive", "Negative")

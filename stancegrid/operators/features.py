@@ -68,8 +68,7 @@ def vectorizer(terms: list[str], input_col: str = "grams", output_col: str = "fe
 def presence_indices(features: str | Column) -> Column:
     """Sorted term indices present in a sparse vector column, as ``array<int>``."""
     c = F.col(features) if isinstance(features, str) else features
-    as_json = F.to_json(F.struct(c.alias("v")))
-    return F.from_json(as_json, "v struct<indices: array<int>>")["v"]["indices"]
+    return F.unwrap_udt(c)["indices"]
 
 
 def _unit_hash(key: str | Column, *salt) -> Column:

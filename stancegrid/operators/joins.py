@@ -27,7 +27,7 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of data.
 
-    One pass over at most ``max_rows + 1`` rows counts them and adds up the
+    One aggregation counts the rows and adds up the
     bytes of their values (strings by their UTF-8 length, other columns at 8
     bytes).  Beyond either limit ``df`` is returned unchanged and the caller's
     join stays a shuffle join.  Meant for narrow sides such as hand labels.
@@ -38,7 +38,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_
     row_bytes = sizes[0]
     for size in sizes[1:]:
         row_bytes = row_bytes + size
-    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
     small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
     return F.broadcast(df) if small else df
 

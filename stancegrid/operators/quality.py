@@ -102,12 +102,12 @@ def classify_annotations(annotations: DataFrame, comments: DataFrame, valid=(-1,
 def daily_volume(comments: DataFrame, tz: str = "UTC") -> DataFrame:
     """``day, rows, distinct_ids, repeated_rows`` per calendar day with comments.
 
-    Exact: whole rows are grouped first (NULLs equal), then ids, then days;
-    each step is a partial-then-final aggregate.
+    Rows repeat if all their columns are equal (NULLs too), which a digest of
+    the row tells without shuffling the bodies; then ids are grouped, then days.
     """
-    cols = comments.columns
-    per_row = comments.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_row = per_row.withColumn("day", C.epoch_to_date("created_utc", tz))
+    row = F.sha2(F.to_json(F.struct(*comments.columns)), 256)
+    keyed = comments.select(C.epoch_to_date("created_utc", tz).alias("day"), "id", row.alias("row"))
+    per_row = keyed.groupBy("day", "id", "row").agg(F.count(F.lit(1)).alias("copies"))
     per_id = per_row.groupBy("day", "id").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_id.groupBy("day").agg(
         F.sum("rows").cast("long").alias("rows"),
@@ -123,6 +123,34 @@ def label_class_counts(annotations: DataFrame, targets=("labeldem", "labelgop",
     return long.groupBy("target", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def labelled_agreement(annotations: DataFrame, targets=("labeldem", "labelgop", "labeldjt")) -> DataFrame:
+    """Per target, how many ids carry several labels and on how many of these all labels are equal.
+
+    ``target, comments, agreeing, agreement``; every row is one labelling, and
+    NULL labels are none.  ``agreement`` is NULL for a target without such ids.
+    """
+    one_id = annotations.groupBy("input_id").agg(
+        *[F.struct(F.count(t).alias("n"), F.min(t).alias("low"), F.max(t).alias("high")).alias(t) for t in targets]
+    )
+    several = [F.col(t)["n"] > 1 for t in targets]
+    agreed = [F.col(t)["low"] == F.col(t)["high"] for t in targets]
+    counts = one_id.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(t).alias("target"),
+                    F.count_if(s).alias("comments"),
+                    F.count_if(s & a).alias("agreeing"),
+                )
+                for t, s, a in zip(targets, several, agreed)
+            ]
+        ).alias("found")
+    )
+    rows = counts.select(F.inline("found"))
+    share = F.when(F.col("comments") > 0, F.col("agreeing") / F.col("comments"))
+    return rows.withColumn("agreement", share.cast("double"))
+
+
 def labelling_sample(comments: DataFrame, annotations: DataFrame, rate: float = 0.01, seed: int = 42) -> DataFrame:
     """Ids of a repeatable ~``rate`` sample of unlabelled comments with real text.
 

@@ -18,15 +18,18 @@ from stancegrid.operators import text as textops
 from stancegrid.sources import files, tables
 
 
+# Session setting: the number of partitions that text work is spread over, if it is to be spread at all.
+TEXT_PARTITIONS = "stancegrid.text.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy text work, if the scan gives too few tasks.
+    """``df`` dealt to as many partitions as the session's ``stancegrid.text.partitions`` says; unset, unchanged.
 
-    Large inputs already arrive in many splits and pass unchanged (no
-    shuffle).  A small table stored as one row group arrives as one split, and
-    is dealt round-robin to as many partitions as the cluster has cores.
+    Spark splits large tables well by itself.  The setting helps where a small
+    table lies in a single row group and one task would do all the text work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get(TEXT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _comments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,12 +87,13 @@ def gram_bags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sanitize_comments(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """Clean the whole corpus once and store it; reruns read the stored table."""
+    """Clean the whole corpus once and store it; reruns read the stored table until the comments change."""
 
     def build() -> DataFrame:
         return textops.sanitize(_comments(spark, base_dir)).select("id", "parsed", "unigrams", "bigrams", "trigrams")
 
-    return files.load_or_build(spark, tables.work_dir(spark, base_dir, "cleaned_comments"), build, refresh)
+    state = files.state(spark, files.join(base_dir, "comments.parquet"))
+    return files.load_or_build(spark, tables.work_dir(spark, base_dir, "cleaned_comments", state), build, refresh)
 
 
 def stored_gram_bags(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,22 +55,25 @@ def scoring_input(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def stand_in_predictions(comments: DataFrame, submissions: DataFrame, annotations: DataFrame) -> DataFrame:
+def stand_in_predictions(
+    comments: DataFrame, submissions: DataFrame, annotations: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Predictions-shaped rows whose labels are the hand labels (1 -> positive, -1 -> negative).
 
     Each scoring row is paired with every annotation of its comment, so a
-    comment labelled twice counts twice and an unlabelled one not at all.
+    comment labelled twice counts twice and an unlabelled one not at all.  The
+    labels are joined first, so only labelled comments reach the join with the
+    stories.  ``extra`` names comment columns to carry along.
     """
-    rows = scoring_rows(comments, submissions)
     a = joins.broadcast_if_small(annotations.select("input_id", "labeldjt"), joins.LABELS_BROADCAST_ROWS)
-    joined = rows.join(a, rows["comment_id"] == a["input_id"], "inner")
-    return joined.select(
-        "id",
-        "title",
+    c = filters.scoreable(comments)
+    labelled = c.join(a, c["id"] == a["input_id"], "inner").select(
+        F.col("link_id").alias("id"),
         "created_utc",
         "author_flair_text",
-        "submission_score",
-        "comments_score",
+        F.col("score").alias("comments_score"),
         C.positive_target("labeldjt").alias("pos_label"),
         C.negative_target("labeldjt").alias("neg_label"),
+        *extra,
     )
+    return joins.join_stories(labelled, submissions, link_col="id").select(*PREDICTION_COLUMNS, *extra)

@@ -65,6 +65,11 @@ def daily_comment_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.daily_volume(tables.comments(spark, base_dir))
 
 
+def labelled_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement of the hand labels on comments labelled more than once, per target."""
+    return quality.labelled_agreement(tables.annotations(spark, base_dir))
+
+
 def label_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per target column and label value, NULL and out-of-range values included."""
     return quality.label_class_counts(tables.annotations(spark, base_dir))

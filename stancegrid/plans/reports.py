@@ -246,3 +246,11 @@ FROM state_outlines o LEFT JOIN states st ON lower(st.state) = o.region"""
 )
 SENTIMENT_BY_GOOD_DAY_SQL = STAND_IN_CTE + "SELECT * FROM daily WHERE date <> '2018-12-31'"
 STATE_NET_SENTIMENT_SQL = STAND_IN_CTE + "SELECT *, Positive - Negative AS Difference FROM states"
+
+
+def sentiment_by_community(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares of positive and negative comments per community of a dump that holds several forums."""
+    comments, stories, labels = (
+        tables.read_table(spark, base_dir, f"forum_{name}") for name in ("comments", "submissions", "annotations")
+    )
+    return agg.sentiment_rates(prepare.stand_in_predictions(comments, stories, labels, ("community",)), ["community"])

@@ -14,13 +14,27 @@ from pyspark.sql import functions as F
 
 from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, joins
-from stancegrid.plans import scoring, training
+from stancegrid.plans import scoring, staging, training
 from stancegrid.plans.reports import RATE_SCHEMAS
 from stancegrid.sources import files, tables
 
 
-def sentiment_run(spark: SparkSession, base_dir: str, refresh_models: bool = False, refresh_predictions: bool = False) -> DataFrame:
-    """Train or reload, score or reload, then write all reports; ``report, path, rows`` per report."""
+def sentiment_run(
+    spark: SparkSession,
+    base_dir: str,
+    refresh_models: bool = False,
+    refresh_predictions: bool = False,
+    dumps: dict[str, str] | None = None,
+) -> DataFrame:
+    """Train or reload, score or reload, then write all reports; ``report, path, rows`` per report.
+
+    ``dumps`` names raw inputs (``comments``, ``submissions`` and ``annotations`` with
+    their paths).  Those whose table is not in ``base_dir`` yet are staged there first.
+    """
+    for name, path in (dumps or {}).items():
+        table = files.join(base_dir, f"{name}.parquet")
+        if not files.path_exists(spark, table):
+            files.write_whole(staging.SOURCES[name](spark, path), table)
     training.train_or_load(spark, base_dir, refresh_models)
     predictions = scoring.stored_predictions(spark, base_dir, refresh_predictions or refresh_models)
     return scoring.write_reports(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancegrid.functions import columns as C
 from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, joins, models
 from stancegrid.operators import text as textops
@@ -86,6 +87,16 @@ def score_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("id", "created_utc", "comments_score", "pos_prob", "neg_prob")
 
 
+def model_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring rows of each UTC day and the mean of both heads' probabilities over them."""
+    scored = score_probabilities(spark, base_dir)
+    return scored.groupBy(C.epoch_to_day("created_utc", "UTC").alias("date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("pos_prob").alias("mean_pos_prob"),
+        F.avg("neg_prob").alias("mean_neg_prob"),
+    )
+
+
 def score_comments(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
     """Predictions of every scoring row, stored for the reports."""
     return stored_predictions(spark, base_dir, refresh)

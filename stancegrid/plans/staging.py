@@ -29,7 +29,7 @@ def read_submissions_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def read_annotations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Hand labels from a headed CSV: text id, 32-bit labels, empty fields NULL, nothing trimmed."""
-    return files.read_csv(spark, path, ANNOTATIONS_CSV_SCHEMA).withColumnRenamed("Input_id", "input_id")
+    return files.read_csv(spark, path, ANNOTATIONS_CSV_SCHEMA, multi_line=False).withColumnRenamed("Input_id", "input_id")
 
 
 def write_annotations_csv(df: DataFrame, path: str) -> None:

@@ -13,6 +13,8 @@ and is marked complete only after all three were written.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -101,8 +103,15 @@ def train(
 
 
 def train_or_load(spark: SparkSession, base_dir: str, refresh: bool = False, **params) -> str:
-    """Folder of the newest stored model of ``base_dir``; trains one if there is none or on ``refresh``."""
+    """Folder of the newest stored model of ``base_dir``; trains one if there is none or on ``refresh``.
+
+    Models trained with other than the default ``params`` (see ``train``) are
+    stored apart for each set of values, so none answers for another.
+    """
     out_dir = models_dir(spark, base_dir)
+    if params:
+        values = json.dumps(params, sort_keys=True, default=str)
+        out_dir = files.join(out_dir, "params-" + hashlib.sha1(values.encode()).hexdigest()[:12])
     current = None if refresh else files.latest_version_path(spark, out_dir)
     return current or train(spark, _training_rows(spark, base_dir), out_dir, **params)
 

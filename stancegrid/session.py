@@ -9,7 +9,8 @@ profile that turned them off does not silently lose them:
 * small shuffle partitions are coalesced after aggregations;
 * the string filters of the scoring step are pushed into the Parquet reader.
 
-``apply`` only sets values the session has not set itself.
+``apply`` sets them even where the session has other values; pass ``overrides`` to
+keep one of those.
 """
 
 from __future__ import annotations
@@ -27,9 +28,6 @@ RECOMMENDED = {
 
 
 def apply(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
-    """Set the recommended values that the session leaves unset, then any overrides."""
-    for key, value in RECOMMENDED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    for key, value in (overrides or {}).items():
+    """Set the recommended values, or those in ``overrides``."""
+    for key, value in (RECOMMENDED | (overrides or {})).items():
         spark.conf.set(key, value)

@@ -12,6 +12,7 @@ half-way leaves a version nobody reads.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable
@@ -45,6 +46,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def state(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and times of all files at ``path``; it changes when any of them does."""
+    p, fs = _hadoop_path(spark, path)
+    found, listing = [], fs.listFiles(p, True)
+    while listing.hasNext():
+        file = listing.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True if a Spark job finished writing the folder (it holds ``_SUCCESS``)."""
     return path_exists(spark, join(path, "_SUCCESS"))
@@ -121,8 +132,19 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.option("mode", mode).json(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, header: bool = True) -> DataFrame:
-    """Read headed CSV.  Quoted fields may hold commas, doubled quotes and newlines.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    header: bool = True,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read headed CSV.  Quoted fields may hold commas, doubled quotes and, with ``multi_line``, newlines.
+
+    With a header, the schema's columns are found by name, in any order; a
+    missing one is an error and further ones are left out.  Files without
+    newlines in fields should be read with ``multi_line=False``, which lets
+    several tasks share a file.
 
     An empty unquoted field reads as NULL and a quoted empty field ``""`` as
     the empty string.  (The parser yields NULL for the first and the empty
@@ -132,17 +154,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     """
     reader = (
         spark.read.option("header", header)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
     )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    if not header:
+        return reader.schema(schema).csv(path)
+    in_file = reader.csv(path).columns
+    if missing := [name for name in schema.names if name not in in_file]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {', '.join(in_file)}")
+    as_stored = [schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in in_file]
+    return reader.schema(T.StructType(as_stored)).csv(path).select(*schema.names)
 
 
 # --------------------------------------------------------------------------- writers
@@ -153,6 +181,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write a new Parquet table that appears under ``path`` only once it is finished.
+
+    A write that stops leaves nothing at ``path``, so that the next run starts it anew.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    unfinished = join(parent, f"_unfinished-{uuid.uuid4().hex[:12]}-{name}")
+    write_parquet(df, unfinished)
+    source, fs = _hadoop_path(spark, unfinished)
+    if path_exists(spark, path) or not fs.rename(source, _hadoop_path(spark, path)[0]):
+        raise FileExistsError(f"{path} was written by another run; the copy of this one is {unfinished}")
+
+
 def write_json(df: DataFrame, path: str, compression: str | None = "bzip2", mode: str = "error") -> None:
     """Write JSON Lines, bzip2-compressed by default (splittable on read)."""
     writer = df.write.mode(mode)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import pathlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stancegrid.sources.files import join, read_parquet
 
+# Raise this when stored models, predictions or cleaned text of earlier versions must not be reused.
+STORE_VERSION = 2
+
 _fallback_dirs: dict[int, str] = {}
 
 
@@ -38,37 +39,27 @@ def state_outlines(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored tables.
 
-    It is the ``spark.checkpoint.dir`` setting of the session.  Only when the
-    session names none (a local run) is a private folder created and used
-    for the life of the process.
+    It is the ``spark.checkpoint.dir`` setting of the session.  Only a local run
+    may leave it out: a private folder then serves for the life of the process.
+    On a cluster the executors could not share such a folder, so that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(spark.sparkContext)
     if key not in _fallback_dirs:
         _fallback_dirs[key] = tempfile.mkdtemp(prefix="stancegrid-")
-        spark.sparkContext.setCheckpointDir(_fallback_dirs[key])
     return _fallback_dirs[key]
 
 
-@functools.cache
-def code_fingerprint() -> str:
-    """Digest of the library's source, so stored results of other code are never reused."""
-    root = pathlib.Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(str(path.relative_to(root)).encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
 def work_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """Working folder of the jobs over one folder of input tables.
 
     Stored models, predictions and reports of different inputs never mix: the
     folder name carries a digest of the input location.  A second level is
-    the code fingerprint, so a changed library starts from fresh stores.
+    ``STORE_VERSION``, so results of an older library are not reused.
     """
     digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return join(shared_dir(spark), "stancegrid", digest, code_fingerprint(), *parts)
+    return join(shared_dir(spark), "stancegrid", digest, f"store-{STORE_VERSION}", *parts)

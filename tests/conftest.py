@@ -11,7 +11,15 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("comments", "submissions", "annotations", "state_outlines")
+TABLES = (
+    "comments",
+    "submissions",
+    "annotations",
+    "state_outlines",
+    "forum_comments",
+    "forum_submissions",
+    "forum_annotations",
+)
 
 
 def data_root() -> str:

@@ -134,11 +134,40 @@ def test_broadcast_check_bounds_bytes(spark):
     assert "ResolvedHint" not in few_rows._jdf.queryExecution().analyzed().toString()
 
 
-def test_spread_only_reshuffles_narrow_inputs(spark):
-    from stancegrid.plans.cleaning import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
+def test_text_work_is_spread_only_when_asked(spark):
+    from stancegrid.plans.cleaning import TEXT_PARTITIONS, spread
+
+    table = spark.range(0, 1000, 1, 1)
+    assert spread(table) is table
+    spark.conf.set(TEXT_PARTITIONS, "3")
+    try:
+        assert spread(table).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(TEXT_PARTITIONS)
+
+
+def test_labels_are_joined_before_stories(spark):
+    from stancegrid.plans import prepare
+
+    base = sf_dir("sf0.001")
+    comments, stories, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("comments", "submissions", "annotations"))
+    plan = prepare.stand_in_predictions(comments, stories, labels)._jdf.queryExecution().optimizedPlan().toString()
+    joins_ = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "title" not in joins_[1] and "input_id" in joins_[1] and "input_id" not in joins_[0]
+
+
+def test_daily_series_reads_its_input_once(spark):
+    from stancegrid.plans import reports
+
+    plan = _plan(reports.daily_sentiment_series(spark, sf_dir("sf0.001")))
+    assert plan.split("== Initial Plan ==")[-1].count("comments.parquet") == 1
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from stancegrid.sources.tables import shared_dir
+
+    conf = SimpleNamespace(get=lambda key, default: default)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn")))
