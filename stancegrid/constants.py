@@ -44,3 +44,7 @@ FOLD_SEED = 7
 
 # Number of stories in the top-k reports.
 TOP_K = 10
+
+# Label columns of the annotations, and the one that jobs learn unless told otherwise.
+TARGETS = ("labeldem", "labelgop", "labeldjt")
+TARGET = "labeldjt"

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancegrid.constants import TARGET
 from stancegrid.functions import columns as C
 from stancegrid.operators import filters, joins
 from stancegrid.operators import text as textops
@@ -34,12 +35,15 @@ def labelled_comments(comments: DataFrame, annotations: DataFrame) -> DataFrame:
     return joins.join_labels(comments, annotations)
 
 
-def training_rows(comments: DataFrame, annotations: DataFrame) -> DataFrame:
-    """``input_id, grams, labeldjt, pos_target, neg_target`` per labelled comment with a body."""
+def training_rows(comments: DataFrame, annotations: DataFrame, target: str = TARGET) -> DataFrame:
+    """``input_id, grams, <target>, pos_target, neg_target`` per labelled comment with a body.
+
+    ``target`` is the label column to learn.
+    """
     rows = labelled_comments(comments, annotations).where(F.col("body").isNotNull())
     rows = textops.gram_bag(rows, "body", "grams")
-    rows = filters.one_vs_rest(rows, "labeldjt")
-    return rows.select("input_id", "grams", "labeldjt", "pos_target", "neg_target")
+    rows = filters.one_vs_rest(rows, target)
+    return rows.select("input_id", "grams", target, "pos_target", "neg_target")
 
 
 def scoring_rows(comments: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ they were scored with.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancegrid.constants import TARGET, TARGETS
 from stancegrid.functions import columns as C
 from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, joins, models
@@ -58,9 +61,9 @@ def predictions_path(spark: SparkSession, base_dir: str, model_path: str) -> str
     return tables.work_dir(spark, base_dir, "predictions", f"model_{model_version}")
 
 
-def stored_predictions(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """The predictions table of ``base_dir``: trained/loaded heads, scored once, stored."""
-    model_path = training.train_or_load(spark, base_dir)
+def stored_predictions(spark: SparkSession, base_dir: str, refresh: bool = False, target: str = TARGET) -> DataFrame:
+    """The predictions table of ``base_dir`` for one target: trained/loaded heads, scored once, stored."""
+    model_path = training.train_or_load(spark, base_dir, target=target)
 
     def build() -> DataFrame:
         comments = spread(tables.comments(spark, base_dir))
@@ -97,9 +100,22 @@ def model_drift_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def score_comments(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
+def score_comments(spark: SparkSession, base_dir: str, refresh: bool = False, target: str = TARGET) -> DataFrame:
     """Predictions of every scoring row, stored for the reports."""
-    return stored_predictions(spark, base_dir, refresh)
+    return stored_predictions(spark, base_dir, refresh, target)
+
+
+def sentiment_by_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring rows and shares of model-positive and model-negative comments per labelled target and UTC day."""
+    predictions = [
+        stored_predictions(spark, base_dir, target=target).select(
+            F.lit(target).alias("target"), C.epoch_to_day("created_utc", "UTC").alias("date"), "pos_label", "neg_label"
+        )
+        for target in TARGETS
+    ]
+    return functools.reduce(DataFrame.unionByName, predictions).groupBy("target", "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("pos_label").alias("Positive"), F.avg("neg_label").alias("Negative")
+    )
 
 
 def _report(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancegrid.constants import FOLD_SEED, MAX_ITER, MAX_VOCABULARY, MIN_DOC_FREQ, NUM_FOLDS, REG_GRID, SPLIT_SEED
+from stancegrid.constants import FOLD_SEED, MAX_ITER, MAX_VOCABULARY, MIN_DOC_FREQ, NUM_FOLDS, REG_GRID, SPLIT_SEED, TARGET
 from stancegrid.operators import features as feat
 from stancegrid.operators import models
 from stancegrid.plans import prepare
@@ -36,8 +36,8 @@ SUMMARY_SCHEMA = (
 CV_SCHEMA = "head STRING, reg_param DOUBLE, mean_auc DOUBLE"
 
 
-def _training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare.training_rows(spread(tables.comments(spark, base_dir)), tables.annotations(spark, base_dir))
+def _training_rows(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
+    return prepare.training_rows(spread(tables.comments(spark, base_dir)), tables.annotations(spark, base_dir), target)
 
 
 def models_dir(spark: SparkSession, base_dir: str) -> str:
@@ -102,18 +102,20 @@ def train(
     return path
 
 
-def train_or_load(spark: SparkSession, base_dir: str, refresh: bool = False, **params) -> str:
+def train_or_load(spark: SparkSession, base_dir: str, refresh: bool = False, target: str = TARGET, **params) -> str:
     """Folder of the newest stored model of ``base_dir``; trains one if there is none or on ``refresh``.
 
-    Models trained with other than the default ``params`` (see ``train``) are
-    stored apart for each set of values, so none answers for another.
+    Models of another ``target`` label, or trained with other than the default
+    ``params`` (see ``train``), are stored apart, so none answers for another.
     """
     out_dir = models_dir(spark, base_dir)
+    if target != TARGET:
+        out_dir = files.join(out_dir, f"target-{target}")
     if params:
         values = json.dumps(params, sort_keys=True, default=str)
         out_dir = files.join(out_dir, "params-" + hashlib.sha1(values.encode()).hexdigest()[:12])
     current = None if refresh else files.latest_version_path(spark, out_dir)
-    return current or train(spark, _training_rows(spark, base_dir), out_dir, **params)
+    return current or train(spark, _training_rows(spark, base_dir, target), out_dir, **params)
 
 
 def load_heads(path: str) -> PipelineModel:
@@ -150,9 +152,9 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.train_test_split(_training_rows(spark, base_dir))
 
 
-def train_sentiment_models(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
+def train_sentiment_models(spark: SparkSession, base_dir: str, refresh: bool = False, target: str = TARGET) -> DataFrame:
     """Train (or reload) both heads; one summary row per head."""
-    path = train_or_load(spark, base_dir, refresh)
+    path = train_or_load(spark, base_dir, refresh, target)
     return files.read_parquet(spark, files.join(path, "summary"))
 
 

@@ -100,3 +100,16 @@ def test_model_drift_averages_the_scored_rows(spark):
     assert sum(r["rows"] for r in drift) == len(scored)
     total = sum(r["rows"] * r["mean_pos_prob"] for r in drift)
     assert total == pytest.approx(scored["pos_prob"].astype(float).sum(), rel=1e-6)
+
+
+def test_every_target_has_heads_of_its_own(spark):
+    from stancegrid.plans import scoring
+
+    base = sf_dir("sf0.01")
+    found = {(r["target"], r["date"]): tuple(r)[2:] for r in scoring.sentiment_by_target(spark, base).collect()}
+    usual = {r["date"]: (r["Positive"], r["Negative"]) for r in scoring.scored_sentiment_by_day(spark, base).collect()}
+    assert len(found) == 3 * len(usual)
+    for date, shares in usual.items():
+        assert found["labeldjt", date][1:] == pytest.approx(shares)
+        assert found["labeldem", date][0] == found["labelgop", date][0] == found["labeldjt", date][0]
+    assert len({training.train_or_load(spark, base, target=t) for t in ("labeldem", "labelgop", "labeldjt")}) == 3
