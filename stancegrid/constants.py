@@ -16,6 +16,12 @@ US_STATES = (
 # Prefix of a story key inside a comment's link_id.
 STORY_PREFIX = "t3_"
 
+# Prefix of a parent_id that names a comment.
+REPLY_PREFIX = "t1_"
+
+# Bodies that the forum leaves in place of a comment that was deleted or removed.
+WITHDRAWN_BODIES = ("[deleted]", "[removed]")
+
 # Comments containing this marker anywhere are treated as sarcastic and not scored.
 SARCASM_MARKER = "/s"
 

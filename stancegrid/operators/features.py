@@ -88,8 +88,5 @@ def fold_of(key: str | Column, head: str, seed: int = FOLD_SEED, folds: int = NU
 
 def train_test_split(rows: DataFrame, heads=("pos", "neg"), key: str = "input_id", seed: int = SPLIT_SEED) -> DataFrame:
     """``input_id, head, side`` for every row and head."""
-    per_head = [rows.select(key, F.lit(h).alias("head"), split_side(key, h, seed).alias("side")) for h in heads]
-    out = per_head[0]
-    for other in per_head[1:]:
-        out = out.unionByName(other)
-    return out
+    sides = [F.struct(F.lit(h).alias("head"), split_side(key, h, seed).alias("side")) for h in heads]
+    return rows.select(key, F.inline(F.array(*sides)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancegrid.constants import STORY_PREFIX
+from stancegrid.constants import STORY_PREFIX, WITHDRAWN_BODIES
 from stancegrid.functions import columns as C
 from stancegrid.operators.joins import broadcast_if_small
 
@@ -30,6 +30,20 @@ def latest_per_key(df: DataFrame, key: str = "id", order=("retrieved_on", "score
     return df.groupBy(key).agg(F.max(packed).alias("best")).select(key, "best.*").select(*df.columns)
 
 
+def withdrawn_ids(comments: DataFrame, marks=WITHDRAWN_BODIES) -> DataFrame:
+    """Ids of the comments whose latest capture has one of ``marks`` as its body.
+
+    A body enters the comparison as its place among the sorted marks: odd if it
+    is a mark, even between two.  The places order rows as their bodies would,
+    so no text is shuffled.
+    """
+    body = F.col("body")
+    places = [(body >= mark).cast("int") + (body > mark).cast("int") for mark in marks]
+    place = sum(places[1:], places[0])
+    latest = F.max(F.struct("retrieved_on", "score", place.alias("place")))
+    return comments.where("id is not null").groupBy("id").agg(latest.alias("latest")).where("latest.place % 2 = 1").select("id")
+
+
 def _hash_unit(key: Column, seed: int, salt: str, buckets: int = 1_000_000) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), key), F.lit(buckets))
 
@@ -159,7 +173,7 @@ def labelling_sample(comments: DataFrame, annotations: DataFrame, rate: float =
     before the distinct and the anti-join, which then see ~``rate`` of the rows.
     """
     body = F.col("body")
-    real = body.isNotNull() & (body != "") & ~body.isin("[deleted]", "[removed]")
+    real = body.isNotNull() & (body != "") & ~body.isin(*WITHDRAWN_BODIES)
     drawn = comments.where(real & (_hash_unit(F.col("id"), seed, "label-sample") < int(rate * 1_000_000)))
     drawn = drawn.select("id").distinct()
     labelled = annotations.select("input_id").distinct()

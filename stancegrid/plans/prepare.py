@@ -35,15 +35,17 @@ def labelled_comments(comments: DataFrame, annotations: DataFrame) -> DataFrame:
     return joins.join_labels(comments, annotations)
 
 
-def training_rows(comments: DataFrame, annotations: DataFrame, target: str = TARGET) -> DataFrame:
+def training_rows(
+    comments: DataFrame, annotations: DataFrame, target: str = TARGET, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """``input_id, grams, <target>, pos_target, neg_target`` per labelled comment with a body.
 
-    ``target`` is the label column to learn.
+    ``target`` is the label column to learn; ``extra`` names comment columns to carry along.
     """
-    rows = labelled_comments(comments, annotations).where(F.col("body").isNotNull())
+    rows = joins.join_labels(comments, annotations, extra).where(F.col("body").isNotNull())
     rows = textops.gram_bag(rows, "body", "grams")
     rows = filters.one_vs_rest(rows, target)
-    return rows.select("input_id", "grams", target, "pos_target", "neg_target")
+    return rows.select("input_id", "grams", target, "pos_target", "neg_target", *extra)
 
 
 def scoring_rows(comments: DataFrame, submissions: DataFrame) -> DataFrame:

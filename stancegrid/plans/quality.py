@@ -39,6 +39,26 @@ def dedupe_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.read_parquet(spark, path)
 
 
+def purge_deleted_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every comments row whose comment was not deleted or removed later, in any of its captures.
+
+    The purged rows are stored as ``comments.parquet`` of a table folder of their own,
+    with the cleaned corpus of the same rows beside them, so that jobs can
+    go on from there.  The tables they were made from stay as they are, for their
+    owner to delete.
+    """
+    out = files.next_version_path(spark, tables.work_dir(spark, base_dir, "purged"))
+    # Written first, the ids have a known size: few are broadcast, many are not.
+    files.write_parquet(quality.withdrawn_ids(tables.comments(spark, base_dir)), files.join(out, "withdrawn.parquet"))
+    withdrawn = tables.read_table(spark, out, "withdrawn")
+    corpus = cleaning.sanitize_comments(spark, base_dir)
+    files.write_parquet(corpus.join(withdrawn, "id", "left_anti"), files.join(out, "cleaned_comments.parquet"))
+    comments = tables.comments(spark, base_dir)
+    files.write_parquet(comments.join(withdrawn, "id", "left_anti"), files.join(out, "comments.parquet"))
+    files.mark_complete(spark, out)
+    return tables.comments(spark, out)
+
+
 def _split_clean(spark: SparkSession, classified: DataFrame, folder: str) -> str:
     status = F.when(F.col("problem").isNull(), "clean").otherwise("quarantine")
     return _write_version(spark, classified.withColumn("status", status), folder, "status")
@@ -118,6 +138,10 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_COMMENT_ORDER}) AS rn FROM comments)
 WHERE rn = 1"""
 
+PURGE_DELETED_COMMENTS_SQL = f"""
+SELECT * FROM comments WHERE id NOT IN (
+  SELECT id FROM ({DEDUPE_COMMENTS_SQL}) WHERE id IS NOT NULL AND body IN ('[deleted]', '[removed]'))"""
+
 DEDUPE_SUBMISSIONS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_SUBMISSION_ORDER}) AS rn FROM submissions)

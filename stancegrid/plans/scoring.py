@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stancegrid.constants import TARGET, TARGETS
 from stancegrid.functions import columns as C
 from stancegrid.operators import aggregates as agg
-from stancegrid.operators import filters, joins, models
+from stancegrid.operators import filters, joins, models, threads
 from stancegrid.operators import text as textops
 from stancegrid.plans import prepare, training
 from stancegrid.plans.cleaning import GRAM_BAG_SQL_EXPR, GRAM_LISTS_TEMPLATE, spread
@@ -29,14 +29,19 @@ from stancegrid.sources.schemas import PREDICTIONS_SCHEMA
 def score_comment_rows(comments: DataFrame, model, as_float: bool = True) -> DataFrame:
     """Both heads' probabilities for every scoreable comment, before any join.
 
-    Output: ``id`` (the link_id), ``created_utc``, ``author_flair_text``,
+    Output: ``comment_id``, ``id`` (the link_id), ``created_utc``, ``author_flair_text``,
     ``comments_score``, ``pos_prob``, ``neg_prob``.  Cleaning and scoring are
     narrow, per-comment work; doing them before the story join keeps the
     comment bodies out of the join's shuffle and scores a comment once even
     when its story was stored twice.
     """
     rows = filters.scoreable(comments).select(
-        F.col("link_id").alias("id"), "body", "created_utc", "author_flair_text", F.col("score").alias("comments_score")
+        F.col("id").alias("comment_id"),
+        F.col("link_id").alias("id"),
+        "body",
+        "created_utc",
+        "author_flair_text",
+        F.col("score").alias("comments_score"),
     )
     return models.score(prepare_grams(rows), model, as_float)
 
@@ -118,6 +123,30 @@ def sentiment_by_target(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sentiment_by_reply_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring rows and shares of model-positive and model-negative comments per depth in the thread.
+
+    Replies to a story have depth 1.  Comments whose thread cannot be followed
+    up to a story form one group without a depth.
+    """
+    folder = tables.work_dir(spark, base_dir, "threads")
+
+    def store(df: DataFrame) -> DataFrame:
+        path = files.next_version_path(spark, folder)
+        files.write_parquet(df, path)
+        return files.read_parquet(spark, path)
+
+    comments = tables.comments(spark, base_dir)
+    depths = threads.reply_depths(threads.latest_parents(comments), store)
+    model = training.load_heads(training.train_or_load(spark, base_dir))
+    labelled = filters.threshold_labels(score_comment_rows(spread(comments), model))
+    rows = joins.join_stories(labelled, tables.submissions(spark, base_dir), link_col="id")
+    rows = rows.select("comment_id", "pos_label", "neg_label")
+    return rows.join(depths, rows["comment_id"] == depths["id"], "left").groupBy("depth").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("pos_label").alias("Positive"), F.avg("neg_label").alias("Negative")
+    )
+
+
 def _report(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
     folder = tables.work_dir(spark, base_dir, "reports", "scored", name)
     return write_and_read_report(spark, df, folder, RATE_SCHEMAS[name], report_order(name))

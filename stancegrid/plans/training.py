@@ -189,19 +189,30 @@ def train_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_term.unionByName(intercepts)
 
 
+def held_out_scores(spark: SparkSession, base_dir: str, as_float: bool = True) -> DataFrame:
+    """``head, prob, target`` of every row on each stored head's test side, from one pass over the comments."""
+    model = load_heads(train_or_load(spark, base_dir))
+    scored = models.score(_training_rows(spark, base_dir), model, as_float)
+    heads = [
+        F.struct(
+            F.lit(head).alias("head"),
+            F.col(f"{head}_prob").alias("prob"),
+            F.col(target).alias("target"),
+            feat.split_side("input_id", head).alias("side"),
+        )
+        for head, target in models.HEADS
+    ]
+    return scored.select(F.inline(F.array(*heads))).where("side = 'test'").drop("side")
+
+
 def holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored head scored on its test side: number of test rows and AUC."""
-    model = load_heads(train_or_load(spark, base_dir))
-    rows = _training_rows(spark, base_dir)
-    scored = models.score(rows, model, as_float=False)
+    scored = held_out_scores(spark, base_dir, as_float=False).persist(StorageLevel.MEMORY_AND_DISK)
     out = []
-    for head, target in models.HEADS:
-        test = scored.where(feat.split_side("input_id", head) == "test").select(
-            F.col(f"{head}_prob").alias("score"), F.col(target).alias("label")
-        )
-        test = test.persist(StorageLevel.MEMORY_AND_DISK)
-        out.append((head, test.count(), models.evaluate_auc(test, "score", "label")))
-        test.unpersist()
+    for head, _ in models.HEADS:
+        test = scored.where(F.col("head") == head)
+        out.append((head, test.count(), models.evaluate_auc(test, "prob", "target")))
+    scored.unpersist()
     return spark.createDataFrame(out, "head STRING, test_rows BIGINT, auc DOUBLE")
 
 
