@@ -63,19 +63,34 @@ def join_labels(
     return joined.select("input_id", "body", "labeldem", "labelgop", "labeldjt", *extra)
 
 
-def join_stories(rows: DataFrame, submissions: DataFrame, prefix: str = STORY_PREFIX, link_col: str = "link_id") -> DataFrame:
+def join_stories(
+    rows: DataFrame,
+    submissions: DataFrame,
+    prefix: str = STORY_PREFIX,
+    link_col: str = "link_id",
+    salts: int = 1,
+) -> DataFrame:
     """Join rows to every story whose id is ``link_col`` with every prefix removed.
 
     Adds ``title`` and ``submission_score``; rows without a story drop out and a
-    story stored twice doubles its rows.
+    story stored twice doubles its rows.  With ``salts`` above 1 the rows of one
+    story are spread over that many join keys, for plans in which adaptive
+    execution does not split a hot story.
     """
     keyed = rows.withColumn("__story_key", C.submission_key(link_col, prefix))
     s = submissions.select(F.col("id").alias("__story_id"), "title", F.col("score").alias("submission_score"))
-    joined = keyed.join(s, keyed["__story_key"] == s["__story_id"], "inner")
-    return joined.drop("__story_key", "__story_id")
+    on = keyed["__story_key"] == s["__story_id"]
+    if salts > 1:
+        keyed = keyed.withColumn("__salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+        s = s.withColumn("__story_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        on = on & (keyed["__salt"] == s["__story_salt"])
+    joined = keyed.join(s, on, "inner")
+    return joined.drop("__story_key", "__story_id", "__salt", "__story_salt")
 
 
-def join_submissions(comments: DataFrame, submissions: DataFrame, prefix: str = STORY_PREFIX) -> DataFrame:
+def join_submissions(
+    comments: DataFrame, submissions: DataFrame, prefix: str = STORY_PREFIX, salts: int = 1
+) -> DataFrame:
     """Join comments to every story whose id is the link_id with every prefix removed.
 
     Output columns (the scoring projection): ``comment_id, id`` (the link_id,
@@ -90,7 +105,7 @@ def join_submissions(comments: DataFrame, submissions: DataFrame, prefix: str =
         "author_flair_text",
         F.col("score").alias("comments_score"),
     )
-    joined = join_stories(c, submissions, prefix, link_col="id")
+    joined = join_stories(c, submissions, prefix, link_col="id", salts=salts)
     return joined.select(
         "comment_id",
         "id",

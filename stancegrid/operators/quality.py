@@ -10,11 +10,13 @@ times, one busy day) never lands whole in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stancegrid.constants import STORY_PREFIX, WITHDRAWN_BODIES
 from stancegrid.functions import columns as C
+from stancegrid.functions import text as tx
 from stancegrid.operators.joins import broadcast_if_small
 
 
@@ -185,10 +187,31 @@ def approx_distinct(values: DataFrame, col: str, rsd: float = 0.01) -> DataFrame
     return values.agg(F.approx_count_distinct(col, rsd).cast("long").alias("distinct_grams"))
 
 
-def top_by_rows(grams: DataFrame, k: int = 100) -> DataFrame:
-    """``gram, est_rows``: the ``k`` grams found in the most rows (input: one row per row and gram).
+# Beyond this many words tied for the last place, all grams are counted.
+MAX_FREQUENT_WORDS = 20_000
 
-    Counts are exact; the top-k is a per-task top-k merged in one task.
+
+def top_grams(corpus: DataFrame, k: int = 100, max_words: int = MAX_FREQUENT_WORDS) -> DataFrame:
+    """``gram, est_rows``: the ``k`` non-empty grams found in the most rows of a corpus with a ``tokens`` column.
+
+    A gram is in no more rows than each of its words, and ``k`` words alone reach
+    the count of the ``k``-th word.  So words are counted first; then a mark takes the
+    place of every rarer word, which leaves only grams that can be on the list.
+    The counts are exact, yet the many rare grams are never shuffled.
     """
-    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("est_rows"))
+
+    def counted(grams: Column) -> DataFrame:
+        rows = corpus.select(F.explode_outer(F.array_distinct(grams)).alias("gram")).where("gram != ''")
+        return rows.groupBy("gram").agg(F.count(F.lit(1)).alias("est_rows"))
+
+    words = counted(tx.ngram_array("tokens", 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    top = [r["est_rows"] for r in words.orderBy(F.desc("est_rows")).limit(k).collect()]
+    least = top[-1] if len(top) == k else 0
+    frequent = [r["gram"] for r in words.where(F.col("est_rows") >= least).select("gram").limit(max_words + 1).collect()]
+    words.unpersist()
+    tokens = F.col("tokens")
+    if len(frequent) <= max_words:
+        known = F.lit(frequent) if frequent else F.array().cast("array<string>")
+        tokens = F.transform(tokens, lambda t: F.when(F.array_contains(known, t), t).otherwise(tx.SENTENCE_MARKS[0]))
+    counts = counted(F.concat(*[tx.ngram_array(tokens, n) for n in (1, 2, 3)]))
     return counts.orderBy(F.col("est_rows").desc(), F.col("gram").asc()).limit(k)

@@ -96,16 +96,10 @@ def sanitize_comments(spark: SparkSession, base_dir: str, refresh: bool = False)
     return files.load_or_build(spark, tables.work_dir(spark, base_dir, "cleaned_comments", state), build, refresh)
 
 
-def stored_gram_bags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gram bags rebuilt from the stored cleaned corpus (``id, grams``), without cleaning again.
-
-    Splitting the stored gram strings on ' ' gives exactly the gram bag ('' for
-    an empty string), so corpus-wide jobs read four short strings per comment
-    instead of running the regular-expression chain over every body.
-    """
-    corpus = sanitize_comments(spark, base_dir)
-    grams = F.concat(*[F.split(F.col(c), " ") for c in ("unigrams", "bigrams", "trigrams")])
-    return corpus.select("id", grams.alias("grams"))
+def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``id, tokens`` of every comment with a body, read back from one column of the stored cleaned corpus."""
+    corpus = sanitize_comments(spark, base_dir).where(F.col("parsed").isNotNull())
+    return corpus.select("id", F.split("parsed", " ").alias("tokens"))
 
 
 # --------------------------------------------------------------------------- DuckDB statements

@@ -62,24 +62,30 @@ def scoring_input(comments: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def stand_in_predictions(
-    comments: DataFrame, submissions: DataFrame, annotations: DataFrame, extra: tuple[str, ...] = ()
+    comments: DataFrame,
+    submissions: DataFrame,
+    annotations: DataFrame,
+    extra: tuple[str, ...] = (),
+    target: str = TARGET,
+    salts: int = 1,
 ) -> DataFrame:
     """Predictions-shaped rows whose labels are the hand labels (1 -> positive, -1 -> negative).
 
     Each scoring row is paired with every annotation of its comment, so a
     comment labelled twice counts twice and an unlabelled one not at all.  The
     labels are joined first, so only labelled comments reach the join with the
-    stories.  ``extra`` names comment columns to carry along.
+    stories.  ``extra`` names comment columns to carry along, ``target`` the label
+    column; for ``salts`` see ``joins.join_stories``.
     """
-    a = joins.broadcast_if_small(annotations.select("input_id", "labeldjt"), joins.LABELS_BROADCAST_ROWS)
+    a = joins.broadcast_if_small(annotations.select("input_id", target), joins.LABELS_BROADCAST_ROWS)
     c = filters.scoreable(comments)
     labelled = c.join(a, c["id"] == a["input_id"], "inner").select(
         F.col("link_id").alias("id"),
         "created_utc",
         "author_flair_text",
         F.col("score").alias("comments_score"),
-        C.positive_target("labeldjt").alias("pos_label"),
-        C.negative_target("labeldjt").alias("neg_label"),
+        C.positive_target(target).alias("pos_label"),
+        C.negative_target(target).alias("neg_label"),
         *extra,
     )
-    return joins.join_stories(labelled, submissions, link_col="id").select(*PREDICTION_COLUMNS, *extra)
+    return joins.join_stories(labelled, submissions, link_col="id", salts=salts).select(*PREDICTION_COLUMNS, *extra)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancegrid.functions import text as tx
 from stancegrid.operators import quality
 from stancegrid.operators import text as textops
 from stancegrid.plans import cleaning
@@ -102,20 +103,16 @@ def labelling_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.read_parquet(spark, path)
 
 
-def _corpus_bags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.stored_gram_bags(spark, base_dir).where(F.col("grams").isNotNull())
-
-
 def approx_distinct_grams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct non-empty grams over all comment bodies."""
-    grams = textops.explode_grams(_corpus_bags(spark, base_dir), keep_empty=False)
-    return quality.approx_distinct(grams, "gram")
+    corpus = cleaning.stored_tokens(spark, base_dir)
+    grams = F.concat(*[tx.ngram_array("tokens", n) for n in (1, 2, 3)])
+    return quality.approx_distinct(textops.explode_grams(corpus.select(grams.alias("grams")), keep_empty=False), "gram")
 
 
 def approx_top_grams(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 non-empty grams found in the most comment rows, with their row counts."""
-    grams = textops.explode_grams(_corpus_bags(spark, base_dir), distinct=True, keep_empty=False)
-    return quality.top_by_rows(grams, 100)
+    return quality.top_grams(cleaning.stored_tokens(spark, base_dir), 100)
 
 
 # --------------------------------------------------------------------------- DuckDB statements

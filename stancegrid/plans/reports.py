@@ -2,7 +2,7 @@
 
 The functions taking ``(spark, base_dir)`` read ``comments``, ``submissions``,
 ``annotations`` and ``state_outlines`` from ``base_dir``.  Without a trained
-model they use stand-in predictions (the hand labels), which makes every report
+model they use stand-in predictions (the hand labels of one ``target``), which makes every report
 exactly checkable; the same operators run on model predictions in
 ``plans.scoring``.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancegrid.constants import US_STATES
+from stancegrid.constants import TARGET, US_STATES
 from stancegrid.operators import aggregates as agg
 from stancegrid.operators import filters, joins
 from stancegrid.plans import prepare
@@ -74,40 +74,43 @@ def write_and_read_report(spark: SparkSession, df: DataFrame, folder: str, schem
 # --------------------------------------------------------------------------- queries over a folder
 
 
-def _stand_in(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stand_in(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
     return prepare.stand_in_predictions(
-        tables.comments(spark, base_dir), tables.submissions(spark, base_dir), tables.annotations(spark, base_dir)
+        tables.comments(spark, base_dir),
+        tables.submissions(spark, base_dir),
+        tables.annotations(spark, base_dir),
+        target=target,
     )
 
 
-def labelled_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+def labelled_predictions(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Predictions-shaped rows labelled by the hand labels."""
-    return _stand_in(spark, base_dir).select(*prepare.PREDICTION_COLUMNS)
+    return _stand_in(spark, base_dir, target).select(*prepare.PREDICTION_COLUMNS)
 
 
-def sentiment_by_story(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_by_story(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Share of positive and negative comments per story."""
-    return agg.by_story(_stand_in(spark, base_dir))
+    return agg.by_story(_stand_in(spark, base_dir, target))
 
 
-def sentiment_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_by_day(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Share of positive and negative comments per UTC day."""
-    return agg.by_day(_stand_in(spark, base_dir))
+    return agg.by_day(_stand_in(spark, base_dir, target))
 
 
-def sentiment_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_by_state(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Share of positive and negative comments per exact US state flair."""
-    return agg.by_state(_stand_in(spark, base_dir))
+    return agg.by_state(_stand_in(spark, base_dir, target))
 
 
-def sentiment_by_comment_score(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_by_comment_score(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Share of positive and negative comments per comment vote score."""
-    return agg.by_comment_score(_stand_in(spark, base_dir))
+    return agg.by_comment_score(_stand_in(spark, base_dir, target))
 
 
-def sentiment_by_story_score(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_by_story_score(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Share of positive and negative comments per story vote score."""
-    return agg.by_story_score(_stand_in(spark, base_dir))
+    return agg.by_story_score(_stand_in(spark, base_dir, target))
 
 
 def comment_count_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,47 +119,47 @@ def comment_count_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.count_by_state(rows)
 
 
-def _top(spark: SparkSession, base_dir: str, by: str) -> DataFrame:
-    story = agg.by_story(_stand_in(spark, base_dir))
+def _top(spark: SparkSession, base_dir: str, by: str, target: str) -> DataFrame:
+    story = agg.by_story(_stand_in(spark, base_dir, target))
     report = top_with_titles(story, tables.submissions(spark, base_dir), by)
     name = "top_positive" if by == "pos" else "top_negative"
-    folder = tables.work_dir(spark, base_dir, "reports", name)
+    folder = tables.work_dir(spark, base_dir, "reports", target, name)
     return write_and_read_report(spark, report, folder, RATE_SCHEMAS[name], report_order(name))
 
 
-def top_positive_stories(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_positive_stories(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """The ten stories with the highest positive share, with titles, written as a CSV report."""
-    return _top(spark, base_dir, "pos")
+    return _top(spark, base_dir, "pos", target)
 
 
-def top_negative_stories(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_negative_stories(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """The ten stories with the highest negative share, with titles, written as a CSV report."""
-    return _top(spark, base_dir, "neg")
+    return _top(spark, base_dir, "neg", target)
 
 
-def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+def date_bounds(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """First and last day of the daily report without the known-bad day."""
-    return agg.date_bounds(agg.by_day(_stand_in(spark, base_dir)))
+    return agg.date_bounds(agg.by_day(_stand_in(spark, base_dir, target)))
 
 
-def daily_sentiment_series(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_sentiment_series(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Daily shares on every calendar day between the bounds, gaps left NULL."""
-    return agg.daily_series(agg.by_day(_stand_in(spark, base_dir)))
+    return agg.daily_series(agg.by_day(_stand_in(spark, base_dir, target)))
 
 
-def sentiment_by_good_day(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_by_good_day(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Daily shares without the known-bad day."""
-    return filters.exclude_dates(agg.by_day(_stand_in(spark, base_dir)), "date")
+    return filters.exclude_dates(agg.by_day(_stand_in(spark, base_dir, target)), "date")
 
 
-def state_net_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_net_sentiment(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Per-state shares with their difference (positive minus negative)."""
-    return filters.net_sentiment(agg.by_state(_stand_in(spark, base_dir)))
+    return filters.net_sentiment(agg.by_state(_stand_in(spark, base_dir, target)))
 
 
-def state_map_data(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_map_data(spark: SparkSession, base_dir: str, target: str = TARGET) -> DataFrame:
     """Every outline vertex with its state's shares and their difference."""
-    rates = agg.by_state(_stand_in(spark, base_dir))
+    rates = agg.by_state(_stand_in(spark, base_dir, target))
     joined = joins.join_regions(rates, tables.state_outlines(spark, base_dir))
     return filters.net_sentiment(joined).select(
         "region", "poly_group", "vertex_order", "lon", "lat", "subregion", "Positive", "Negative", "Difference"

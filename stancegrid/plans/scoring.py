@@ -200,10 +200,11 @@ def write_reports(spark: SparkSession, predictions: DataFrame, submissions: Data
     """
     run = files.next_version_path(spark, out_dir)
     # One scan of the predictions computes every grouping; the aggregate is
-    # stored once and each report reads it.
+    # stored once, a folder for each grouping, and each report reads its own.
     rates_path = files.join(run, "_rates")
-    files.write_parquet(agg.all_rates(predictions), rates_path)
-    rates = files.read_parquet(spark, rates_path)
+    rates = agg.all_rates(predictions)
+    rates.write.partitionBy("grouping").parquet(rates_path)
+    rates = files.read_parquet(spark, rates_path, rates.schema)
     written = []
     for name, df in build_reports(rates, submissions).items():
         path = files.join(run, name)

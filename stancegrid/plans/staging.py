@@ -9,6 +9,8 @@ old one).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,27 +71,50 @@ def staged_counts(staged: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def merge_comment_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> str:
+# A merged table is rewritten once for this many batches.
+COMPACT_EVERY = 32
+
+
+def merge_comment_batch(spark: SparkSession, batch: DataFrame, table_dir: str, compact_every: int = COMPACT_EVERY) -> str:
     """Merge one batch of comment rows into the staged table, keeping the latest version per id.
 
-    The new version is the latest row per id over the stored table and the
-    batch, so merging a batch twice changes nothing and batch order does not
-    matter.  Returns the folder of the new version.
+    A batch is stored by itself, and readers take the latest version of each id
+    over the batches since the table was last compacted.  So a merge costs as much
+    as its batch, merging a batch twice changes nothing and order does not matter.
+    Batches of one table must be merged one after the other.  Returns the batch's folder.
     """
-    current = files.latest_version_path(spark, table_dir)
-    merged = batch.select(*COMMENTS_SCHEMA.fieldNames())
-    if current is not None:
-        merged = files.read_parquet(spark, current, COMMENTS_SCHEMA).unionByName(merged)
-    path = files.next_version_path(spark, table_dir)
-    files.write_parquet(quality.latest_per_key(merged), path)
+    path = files.next_version_path(spark, files.join(table_dir, "batches"))
+    files.write_parquet(quality.latest_per_key(batch.select(*COMMENTS_SCHEMA.fieldNames())), path)
+    if len(_merged_parts(spark, table_dir)) > compact_every:
+        compact_comments(spark, table_dir)
     return path
 
 
+def _merged_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders that together hold the merged table: the last compacted one and the batches after it."""
+    batches = files.version_paths(spark, files.join(table_dir, "batches"))
+    # A compacted table lies in a folder named for the last batch in it.
+    folder = files.join(table_dir, "compacted")
+    found = files.list_children(spark, folder) if files.path_exists(spark, folder) else []
+    last = max((name for name, full, _ in found if files.is_complete(spark, full)), default=None)
+    upto = int(last.split("-")[1]) if last else 0
+    return ([files.join(folder, last)] if last else []) + [path for number, path in batches.items() if number > upto]
+
+
+def compact_comments(spark: SparkSession, table_dir: str) -> None:
+    """Store the merged table as one, so that readers no longer compare the batches in it."""
+    last = max(files.version_paths(spark, files.join(table_dir, "batches")))
+    name = f"upto-{last:06d}-{uuid.uuid4().hex[:8]}"
+    files.write_parquet(read_merged_comments(spark, table_dir), files.join(table_dir, "compacted", name))
+
+
 def read_merged_comments(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = files.latest_version_path(spark, table_dir)
-    if current is None:
+    """The latest version of every comment id merged so far."""
+    parts = _merged_parts(spark, table_dir)
+    if not parts:
         return spark.createDataFrame([], COMMENTS_SCHEMA)
-    return files.read_parquet(spark, current, COMMENTS_SCHEMA)
+    rows = spark.read.schema(COMMENTS_SCHEMA).parquet(*parts)
+    return rows if len(parts) == 1 else quality.latest_per_key(rows)
 
 
 # --------------------------------------------------------------------------- queries over a folder

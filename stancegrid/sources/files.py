@@ -91,6 +91,11 @@ def list_versions(spark: SparkSession, path: str) -> list[int]:
     return [n for n, _ in _versions(spark, path, complete_only=True)]
 
 
+def version_paths(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folders of the finished versions stored under ``path`` by number, ascending."""
+    return {number: join(path, name) for number, name in _versions(spark, path, complete_only=True)}
+
+
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest finished version, or None if there is none."""
     versions = _versions(spark, path, complete_only=True)

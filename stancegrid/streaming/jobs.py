@@ -37,19 +37,26 @@ from stancegrid.plans.scoring import score_rows
 from stancegrid.sources import files
 from stancegrid.sources.schemas import COMMENTS_SCHEMA
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _FORMATS = ("json", "parquet", "csv")
 
 # Static tables up to this many rows are broadcast to every micro-batch.
 STATIC_BROADCAST_ROWS = 2_000_000
+# Running aggregates spread the comments of one story over this many join keys.
+STORY_SALTS = 16
 
 
-def _static(df: DataFrame) -> DataFrame:
-    """A static side of a stream-static join, counted once when the job starts.
+def _stories(submissions: DataFrame) -> tuple[DataFrame, int]:
+    """The stories side of a stream-static join, counted once when the job starts, and its number of salts.
 
-    Small enough, it is broadcast, so no micro-batch shuffles it; otherwise
-    each micro-batch joins it with a shuffle.
+    Small enough, it is broadcast, so no micro-batch shuffles it.  Otherwise each
+    micro-batch joins it with a shuffle, which must spread a hot story itself.
     """
-    return joins.broadcast_if_small(df, STATIC_BROADCAST_ROWS)
+    stories = submissions.select("id", "title", "score")
+    static = joins.broadcast_if_small(stories, STATIC_BROADCAST_ROWS)
+    return static, STORY_SALTS if static is stories else 1
 
 
 def read_landing(spark: SparkSession, landing: str, fmt: str = "json", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,15 +104,14 @@ def start_dedupe_comments(
     store keeps that set on local disk and in checkpoints rather than in
     executor memory.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "HDFSBacked" in spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass"
-    ):
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
     firsts = read_landing(spark, landing, fmt, max_files_per_trigger).dropDuplicates(["id"])
-    return _append_parquet(firsts, table, checkpoint, available_now, "dedupe")
+    usual = spark.conf.get(STATE_STORE, None)
+    if not usual or "HDFSBacked" in usual:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _append_parquet(firsts, table, checkpoint, available_now, "dedupe")
+    finally:  # a stream keeps the settings it started with; later ones get the session's own
+        spark.conf.set(STATE_STORE, usual) if usual else spark.conf.unset(STATE_STORE)
 
 
 def start_score_comments(
@@ -121,7 +127,7 @@ def start_score_comments(
 ) -> StreamingQuery:
     """Score arriving comments with stored heads (loaded once by the caller) and append predictions."""
     comments = read_landing(spark, landing, fmt, max_files_per_trigger)
-    stories = _static(submissions.select("id", "title", "score"))
+    stories, _ = _stories(submissions)
     return _append_parquet(score_rows(comments, stories, model), table, checkpoint, available_now, "score")
 
 
@@ -169,8 +175,8 @@ def start_daily_sentiment(
 ) -> StreamingQuery:
     """Running daily shares of hand-labelled scoring rows; every row counts, however late."""
     comments = read_landing(spark, landing, fmt, max_files_per_trigger)
-    stories = _static(submissions.select("id", "title", "score"))
-    labelled = prepare.stand_in_predictions(comments, stories, annotations)
+    stories, salts = _stories(submissions)
+    labelled = prepare.stand_in_predictions(comments, stories, annotations, salts=salts)
     daily = labelled.groupBy(C.epoch_to_day("created_utc", tz).alias("date")).agg(
         F.sum("pos_label").alias("pos_rows"), F.sum("neg_label").alias("neg_rows"), F.count(F.lit(1)).alias("rows")
     )
@@ -194,5 +200,6 @@ def start_state_counts(
 ) -> StreamingQuery:
     """Running count of scoring rows per exact US state flair."""
     comments = read_landing(spark, landing, fmt, max_files_per_trigger)
-    rows = joins.join_submissions(filters.scoreable(comments), _static(submissions.select("id", "title", "score")))
+    stories, salts = _stories(submissions)
+    rows = joins.join_submissions(filters.scoreable(comments), stories, salts=salts)
     return _publish_running(agg.count_by_state(rows), table, checkpoint, available_now, "states")

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stancegrid.operators.quality import latest_per_key
 from stancegrid.plans import staging
 from stancegrid.sources import files
 from stancegrid.sources.schemas import COMMENTS_SCHEMA, SUBMISSIONS_SCHEMA
@@ -141,12 +142,24 @@ def test_merging_batches_keeps_latest_versions(spark):
     table = _fresh("merged")
     for b in (1, 2, 0, 2):
         staging.merge_comment_batch(spark, comments.where(batch == b), table)
-    from stancegrid.operators.quality import latest_per_key
-
     assert _multiset(staging.read_merged_comments(spark, table)) == _multiset(latest_per_key(comments))
     assert staging.read_merged_comments(spark, table).schema == COMMENTS_SCHEMA
 
 
+def test_merged_batches_are_compacted_and_not_rewritten(spark):
+    comments = spark.read.parquet(sf_dir("odd") + "/comments.parquet")
+    batch = F.pmod(F.xxhash64("id", "retrieved_on", "body"), F.lit(5))
+    table, want = _fresh("compacted"), _multiset(latest_per_key(comments))
+    for b in range(5):
+        path = staging.merge_comment_batch(spark, comments.where(batch == b), table, compact_every=2)
+        assert spark.read.parquet(path).count() <= comments.where(batch == b).count()
+    merged = staging.read_merged_comments(spark, table)
+    assert _multiset(merged) == want
+    assert len({file.rsplit("/", 2)[1] for file in merged.inputFiles()}) <= 2
+    staging.compact_comments(spark, table)
+    assert _multiset(staging.read_merged_comments(spark, table)) == want
+
+
 def test_staging_refresh_builds_a_new_version(spark):
     base = sf_dir("sf0.001")
     labels = spark.read.parquet(f"{base}/annotations.parquet")

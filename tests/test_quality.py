@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -123,3 +124,23 @@ def test_gram_sketches_against_exact_counts(spark):
         assert abs(r.est_rows - freq[r.gram]) <= 0.001 * n
         assert freq[r.gram] >= cutoff - 0.002 * n
     assert all(g in returned for g, c in freq.items() if c > cutoff + 0.002 * n)
+
+
+def test_top_grams_equal_a_full_count(spark):
+    # Made-up texts in which pairs and runs of common words are common themselves.
+    draw = random.Random(5)
+    texts = [[draw.choice("a b c d e . ! rare1 rare2".split()) for _ in range(draw.randrange(12))] for _ in range(300)]
+    texts += [[f"once{i}"] for i in range(50)] + [[""], []]
+    corpus = spark.createDataFrame([(t,) for t in texts], "tokens ARRAY<STRING>")
+    counts = Counter()
+    for tokens in texts:
+        grams = set()
+        for n in (1, 2, 3):
+            for i in range(len(tokens) - n + 1):
+                if not {"", ".", "!"} & set(tokens[i : i + n]):
+                    grams.add("_".join(tokens[i : i + n]))
+        counts.update(grams)
+    ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+    for k, max_words in ((3, 100), (20, 100), (20, 2), (10_000, 100)):
+        got = [tuple(r) for r in q.top_grams(corpus, k, max_words).collect()]
+        assert got == ranked[:k]

@@ -180,3 +180,9 @@ def test_one_pass_rates_equal_separate_reports(spark, scale):
         assert parts[name].columns == df.columns, name
         assert sorted(map(tuple, parts[name].collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr), name
     predictions.unpersist()
+
+
+def test_reports_follow_the_chosen_target(spark):
+    base = sf_dir("odd")
+    statement = reports.SENTIMENT_BY_STORY_SQL.replace("labeldjt", "labeldem")
+    assert_same_rows(reports.sentiment_by_story(spark, base, target="labeldem"), base, statement)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stancegrid.operators import aggregates as agg
+from stancegrid.operators import joins
 from stancegrid.plans import prepare, scoring, training
 from stancegrid.sources import files
 from stancegrid.streaming import jobs
@@ -93,3 +94,22 @@ def test_score_stream_equals_batch(spark, tables):
 
     folder = _run_waves(spark, t["comments"], start)
     assert _multiset(spark.read.parquet(f"{folder}/table")) == _multiset(scoring.score_comments(spark, base))
+
+
+def test_hot_story_is_spread_when_stories_are_not_broadcast(spark, tables, monkeypatch):
+    _, t = tables
+    monkeypatch.setattr(jobs, "STATIC_BROADCAST_ROWS", 0)
+    stories, salts = jobs._stories(t["submissions"])
+    rows = t["comments"].where("link_id is not null").select("id", "link_id", "created_utc")
+    hot = rows.groupBy("link_id").count().orderBy(F.desc("count")).first()
+    keys = joins.join_stories(rows, stories, salts=salts)
+    assert _multiset(keys) == _multiset(joins.join_stories(rows, stories))
+    spread = rows.where(F.col("link_id") == hot["link_id"]).groupBy(F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).count()
+    assert spread.agg(F.max("count")).first()[0] < hot["count"] / 4
+
+    def states(landing, folder):
+        return jobs.start_state_counts(spark, landing, t["submissions"], f"{folder}/states", f"{folder}/ckpt-s")
+
+    folder = _run_waves(spark, t["comments"], states, waves=1)
+    batch = agg.count_by_state(prepare.scoring_rows(t["comments"], t["submissions"]))
+    assert _multiset(jobs.latest_published(spark, f"{folder}/states")) == _multiset(batch)
