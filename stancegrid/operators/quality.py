@@ -188,7 +188,7 @@ def approx_distinct(values: DataFrame, col: str, rsd: float = 0.01) -> DataFrame
 
 
 # Beyond this many words tied for the last place, all grams are counted.
-MAX_FREQUENT_WORDS = 20_000
+MAX_FREQUENT_WORDS = 2_000
 
 
 def top_grams(corpus: DataFrame, k: int = 100, max_words: int = MAX_FREQUENT_WORDS) -> DataFrame:
@@ -200,18 +200,19 @@ def top_grams(corpus: DataFrame, k: int = 100, max_words: int = MAX_FREQUENT_WOR
     The counts are exact, yet the many rare grams are never shuffled.
     """
 
-    def counted(grams: Column) -> DataFrame:
-        rows = corpus.select(F.explode_outer(F.array_distinct(grams)).alias("gram")).where("gram != ''")
+    def counted(grams: DataFrame) -> DataFrame:
+        bag = F.array_distinct(F.concat(*grams.columns))
+        rows = grams.select(F.explode_outer(bag).alias("gram")).where("gram != ''")
         return rows.groupBy("gram").agg(F.count(F.lit(1)).alias("est_rows"))
 
-    words = counted(tx.ngram_array("tokens", 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    words = counted(corpus.select(tx.ngram_array("tokens", 1).alias("g1"))).persist(StorageLevel.MEMORY_AND_DISK)
     top = [r["est_rows"] for r in words.orderBy(F.desc("est_rows")).limit(k).collect()]
     least = top[-1] if len(top) == k else 0
     frequent = [r["gram"] for r in words.where(F.col("est_rows") >= least).select("gram").limit(max_words + 1).collect()]
     words.unpersist()
-    tokens = F.col("tokens")
     if len(frequent) <= max_words:
-        known = F.lit(frequent) if frequent else F.array().cast("array<string>")
-        tokens = F.transform(tokens, lambda t: F.when(F.array_contains(known, t), t).otherwise(tx.SENTENCE_MARKS[0]))
-    counts = counted(F.concat(*[tx.ngram_array(tokens, n) for n in (1, 2, 3)]))
+        known = F.transform("tokens", lambda t: F.when(t.isin(frequent), t).otherwise(tx.SENTENCE_MARKS[0]))
+        corpus = corpus.select(known.alias("tokens"))
+    # Tokens and grams get columns of their own, so that each is computed once.
+    counts = counted(corpus.select(*[tx.ngram_array("tokens", n).alias(f"g{n}") for n in (1, 2, 3)]))
     return counts.orderBy(F.col("est_rows").desc(), F.col("gram").asc()).limit(k)
