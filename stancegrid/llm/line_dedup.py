@@ -4,9 +4,8 @@ A line that many pages of one site share is a banner, a licence or a menu, not
 content.  For every site, the pages that contain a line are divided by the site's
 pages, and lines above ``MAX_RATIO`` are dropped from that site's documents.
 
-Copies of one text count as one page, or the lines of a much-copied article would
-pass for boilerplate.  For the same reason a document that would lose most of its
-text keeps all of it: it is a near copy, for near-duplicate removal to judge.
+A group of near copies counts as one page, or the lines of a much-copied article
+would pass for boilerplate.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancegrid.llm.frames import documents, spare_name, stored
+from stancegrid.llm.simhash import connected, near_links, simhash
 
 MAX_RATIO = 0.01
 # On small sites a line must be on this many pages as well.
 MIN_PAGES = 5
-# A document loses at most this share of its characters.
-MAX_LOST = 0.5
 
 
 def _line_keys(text: Column) -> Column:
@@ -36,11 +34,15 @@ def boilerplate_lines(
 
     A site's list holds at most its average number of lines a page divided by ``max_ratio``.
     """
-    pages = docs.where(F.col(text).isNotNull()).groupBy(F.col(site).alias("site"), F.xxhash64(text).alias("page"))
-    pages = stored(pages.agg(F.first(_line_keys(F.col(text))).alias("lines")), "page-lines")
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    lines = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
-    lines = lines.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    pages = docs.where(F.col(text).isNotNull())
+    pages = pages.select(F.col(site).alias("site"), simhash(F.col(text)).alias("print"), _line_keys(F.col(text)).alias("lines"))
+    pages = stored(pages, "page-lines")
+    roots = connected(near_links(stored(pages.select("print").distinct(), "distinct-prints")))
+    pages = pages.join(roots, pages["print"] == roots["node"], "left")
+    pages = pages.select("site", F.coalesce("root", "print").alias("page"), "lines")
+    totals = pages.groupBy("site").agg(F.countDistinct("page").alias("pages"))
+    lines = pages.select("site", "page", F.explode("lines").alias("line")).groupBy("site", "line")
+    lines = lines.agg(F.countDistinct("page").alias("n")).where(F.col("n") >= min_pages)
     frequent = lines.alias("l").join(totals.alias("t"), F.col("l.site").eqNullSafe(F.col("t.site")))
     frequent = frequent.where(F.col("n") > max_ratio * F.col("pages")).select("l.site", "line")
     return frequent.groupBy("site").agg(F.collect_list("line").alias("frequent"))
@@ -62,20 +64,18 @@ def drop_boilerplate(
     """
     # Written first, the lists have a known size: small ones are broadcast, and large ones are not.
     frequent = stored(boilerplate_lines(docs, site, text, max_ratio), "boilerplate")
-    site_name, list_name, new_name = (spare_name(docs, name) for name in ("site", "frequent", "clean"))
+    site_name, list_name, kept_name = (spare_name(docs, name) for name in ("site", "frequent", "kept"))
     frequent = frequent.toDF(site_name, list_name)
     joined = docs.join(frequent, docs[site].eqNullSafe(frequent[site_name]), "left")
-    bad = F.coalesce(F.col(list_name), F.array().cast("array<bigint>"))
-    good = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(bad, F.xxhash64(F.trim(line))))
-    joined = joined.withColumn(new_name, F.when(F.col(list_name).isNull(), F.col(text)).otherwise(F.array_join(good, "\n")))
-    enough = F.length(new_name) >= (1 - MAX_LOST) * F.length(text)
-    joined = joined.withColumn(new_name, F.when(enough, F.col(new_name)).otherwise(F.col(text)))
-    changes = {text: F.col(new_name)}
+    lines = F.split(text, "\n")
+    good = F.filter(lines, lambda line: ~F.array_contains(F.col(list_name), F.xxhash64(F.trim(line))))
+    joined = joined.withColumn(kept_name, F.when(F.col(list_name).isNull(), lines).otherwise(good))
+    changes = {text: F.array_join(kept_name, "\n")}
     if n_chars in docs.columns:
-        changes[n_chars] = F.length(new_name).cast(docs.schema[n_chars].dataType)
+        changes[n_chars] = F.length(changes[text]).cast(docs.schema[n_chars].dataType)
     if dropped:
-        changes[dropped] = F.size(F.split(text, "\n")) - F.size(F.split(new_name, "\n"))
-    return joined.withColumns(changes).drop(site_name, list_name, new_name)
+        changes[dropped] = F.size(lines) - F.size(kept_name)
+    return joined.withColumns(changes).drop(site_name, list_name, kept_name)
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -108,6 +108,18 @@ def test_boilerplate_is_judged_by_distinct_pages_of_a_site(spark):
     assert line_dedup.drop_boilerplate(docs).columns == docs.columns
 
 
+def test_short_pages_lose_boilerplate_and_near_copies_keep_their_lines(spark):
+    banner = "This banner stands on every page of the site and is longer than most of its news"
+    short = [(i, f"{banner}\nItem {i * 7919} of {i * 104729}", "a") for i in range(40)]
+    article = "\n".join(f"Line {i} of the article tells of {i * i} ships and {i + 5} harbours" for i in range(60))
+    copies = [(100 + i, f"{article}\nCopy {i}", "a") for i in range(40)]
+    docs = as_docs(spark, [*short, (90, banner, "a"), *copies])
+    cleaned = line_dedup.drop_boilerplate(docs, dropped="dropped").collect()
+    found = {r["doc_id"]: (r["text"], r["dropped"]) for r in cleaned}
+    assert all(found[i] == (text.split("\n")[1], 1) for i, text, _ in short) and found[90] == ("", 1)
+    assert all(found[i] == (text, 0) for i, text, _ in copies)
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(7)
     vectors = draw.integers(-3, 4, (900, 6)).tolist()  # small numbers make many ties
