@@ -17,8 +17,8 @@ from stancegrid.llm.frames import documents, spare_name, stored
 from stancegrid.llm.simhash import connected, near_links, simhash
 
 MAX_RATIO = 0.01
-# On small sites a line must be on this many pages as well.
-MIN_PAGES = 5
+# One or two pages show no habit of a site, however few pages it has.
+MIN_PAGES = 3
 
 
 def _line_keys(text: Column) -> Column:

@@ -120,6 +120,16 @@ def test_short_pages_lose_boilerplate_and_near_copies_keep_their_lines(spark):
     assert all(found[i] == (text, 0) for i, text, _ in copies)
 
 
+def test_boilerplate_of_small_sites(spark):
+    stories = ["Rain fell on the old town all night", "Nobody won the chess final", "A bridge opens in May after ten years of work"]
+    banner = "Banner of the site"
+    rows = [(i, f"{banner}\n{story}", "three") for i, story in enumerate(stories)]
+    rows += [(10 + i, f"{banner}\n{story}", "two") for i, story in enumerate(stories[:2])]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(as_docs(spark, rows)).collect()}
+    assert [found[i] for i in range(3)] == stories
+    assert all(found[10 + i].startswith(banner) for i in range(2))
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(7)
     vectors = draw.integers(-3, 4, (900, 6)).tolist()  # small numbers make many ties
