@@ -4,7 +4,9 @@ A page's markup is stripped so that every block element gives one line.  A line
 weighs as much text as it has outside links and outside parts of a page that are
 never its article, such as menus, footers, forms and reader comments.  Summed over
 a sliding window of lines, the weights surge where the article starts and dive to
-nothing where it ends, and the lines in between are kept.
+nothing where it ends, and the lines in between are kept.  Adverts and the like cut
+an article into blocks, so short blocks between kept ones, and one right after the
+last, are kept as well.
 
 Where a page marks its article with an ``article`` or ``main`` element, lines outside
 it weigh nothing, and any text inside counts as a surge however short it is.
@@ -117,7 +119,9 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
             spans.append((peak, start, i))
             start = None
     least = 1 if marked else min(surge, max((peak for peak, _, _ in spans), default=0))
-    return " ".join(text for peak, a, b in spans if peak >= least for text, _ in lines[a:b])
+    surges = [i for i, (peak, _, _) in enumerate(spans) if peak >= least]
+    kept = spans[surges[0] : surges[-1] + 2] if surges else []
+    return " ".join(text for _, a, b in kept for text, _ in lines[a:b])
 
 
 def extract_text(page: Column) -> Column:

@@ -168,6 +168,11 @@ ARTICLE = "<h1>Tides</h1><p>The sea &amp; the <b>shore</b>.\n\n Again.<p>Short.<
         (f"<nav><a href='/'>Home</a></nav><article>{ARTICLE}</article><footer>End</footer>", "Tides The sea & the shore. Again. Short."),
         (f"<div class='menu'>Menu</div><main>{ARTICLE}<form>Name</form><div class='comments'><p>First!</p></div></main>", "Tides The sea & the shore. Again. Short."),
         (f"<ul><li><a>One</a><li><a>Two</a></ul><div><p>{PROSE}</p><p>Short.</p></div><aside>{PROSE}</aside>", f"{PROSE} Short."),
+        (
+            f"<p>Skip</p><nav>Menu</nav><p>{PROSE}</p><div class='ad'>Buy</div><p>So it was.</p><div class='ad'>Buy</div>"
+            f"<p>{PROSE}</p><div class='ad'>Buy</div><p>The end.</p><footer>Us</footer><p>Imprint</p>",
+            f"{PROSE} So it was. {PROSE} The end.",
+        ),
         (f"<article><script>var a='</p>';</script><!-- <p>no</p> --><p title='a>b'>{PROSE}", PROSE),
         ("<article><p>cut off <b", "cut off"),
         ("<nav><a>Only</a> links</nav>", ""),
