@@ -2,15 +2,15 @@
 
 Rows are ordered by a digest of their key.  A sample in which every row counts
 by its size gives quantiles of that order, the splitters between ranges of about
-equal size.  The exact sizes of the ranges are then measured, and ranges that
-came out overfull are subdivided.  The finished ranges, a few for each
-thousandth of the data, go to the shards one by one, largest first, each to the
-shard that holds least.
+equal size.  The exact sizes and row counts of the ranges are then measured, and
+ranges that came out overfull in either are subdivided.  The finished ranges, a
+few for each thousandth of the data, go to the shards one by one, largest first,
+each to the shard that holds least.
 
 Rows with equal keys share a range, and so a shard, unless together they hold
-a large part of a shard: then their ids subdivide them.  All work on rows is done by
-Spark's own operators; the program sees the sample and the ranges' sizes, whose
-number is fixed.
+a large part of a shard's size or rows: then their ids subdivide them, so no task
+numbers them all.  All work on rows is done by Spark's own operators; the program
+sees the sample and the ranges' sizes, whose number is fixed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ SHARDS = 16
 # Ranges are sized for this many; subdividing at most triples their number.
 RANGES = 1024
 SAMPLE = 8 * RANGES
-# Rows with equal keys go apart only if they hold more than this much of a shard.
+# Rows with equal keys go apart only if they hold more than this much of a shard's size or rows.
 GROUP_SHARE = 0.25
 SEED = 11
 
@@ -51,8 +51,7 @@ def shard(df: DataFrame, key: Column, row_id: Column, size: Column, shards: int
     """
     digest, own = F.xxhash64(key), F.xxhash64(F.lit(SEED), row_id)
     rows = stored(df.select(digest.alias("digest"), own.alias("own"), size.cast("long").alias("size")), "row-sizes")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    limit = 2 * total / RANGES
+    total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
 
     # The rows with the largest u ** (1 / size) are a sample without replacement weighted by size.
     u = (F.pmod(F.xxhash64("own", "digest"), F.lit(2**40)) + 1) / F.lit(2.0**40 + 1)
@@ -60,17 +59,23 @@ def shard(df: DataFrame, key: Column, row_id: Column, size: Column, shards: int
     drawn = sorted(r["digest"] for r in drawn)
     splitters = sorted({drawn[i * len(drawn) // RANGES] for i in range(1, RANGES)}) if drawn else []
 
-    # Fewer than shards / GROUP_SHARE keys can be this large.
-    by_key = rows.groupBy("digest").agg(F.sum("size").alias("n"))
-    large = [r["digest"] for r in by_key.where(F.col("n") > GROUP_SHARE * total / shards).collect()]
+    # Fewer than 2 * shards / GROUP_SHARE keys can be this large.
+    by_key = rows.groupBy("digest").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    share = GROUP_SHARE / shards
+    large = by_key.where((F.col("size") > share * total) | (F.col("n") > share * n_rows))
+    large = [r["digest"] for r in large.collect()]
 
     def within(digest: Column, own: Column) -> Column:
         return F.when(digest.isin(large), own).otherwise(F.xxhash64(digest)) if large else F.xxhash64(digest)
 
     measured = rows.withColumn("range", _range_of(F.col("digest"), splitters))
-    sizes = dict(measured.groupBy("range").agg(F.sum("size")).collect())
-    cuts = [max(1, -(-sizes.get(r, 0) * RANGES // max(total, 1))) for r in range(len(splitters) + 1)]
-    cuts = [n if sizes.get(r, 0) > limit else 1 for r, n in enumerate(cuts)]
+    found = measured.groupBy("range").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
+    cuts = [1] * (len(splitters) + 1)
+    for r in found:
+        # How many thousandths of the data, and of the rows, the range holds.
+        for held, whole in ((r["size"], total), (r["n"], n_rows)):
+            if held > 2 * whole / RANGES:
+                cuts[r["range"]] = max(cuts[r["range"]], -(-held * RANGES // whole))
     first = [sum(cuts[:r]) for r in range(len(cuts))]
 
     def part_of(digest: Column, own: Column, range_: Column) -> Column:

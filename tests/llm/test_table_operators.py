@@ -93,6 +93,19 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert sharding.shard(docs.limit(0), docs["text"], docs["doc_id"], size).count() == 0
 
 
+def test_many_rows_without_text_are_numbered_in_small_groups(spark):
+    rows = [(i, f"{i} " * 200, "a") for i in range(2000)] + [(10_000 + i, None, "a") for i in range(1000)]
+    docs = as_docs(spark, rows)
+    size = sharding.F.coalesce(sharding.F.octet_length("text"), sharding.F.lit(0)) + 1
+    found = sharding.shard(docs, docs["text"], docs["doc_id"], size, shards=4)
+    own = sharding.F.xxhash64(sharding.F.lit(sharding.SEED), "doc_id").alias("own")
+    found = found.select("text", "shard", "slot", own).orderBy("shard", "slot").collect()
+    assert [r["slot"] for r in found] == [i for s in range(4) for i in range(sum(r["shard"] == s for r in found))]
+    # Within a group, slots follow the hashes of the ids, so every step down starts another group.
+    empty = [r["own"] for r in found if r["text"] is None]
+    assert len(empty) == 1000 and sum(a > b for a, b in zip(empty, empty[1:])) > 100
+
+
 def test_boilerplate_is_judged_by_distinct_pages_of_a_site(spark):
     pages = [(i, f"Banner of the site\nStory number {i} with words enough to outweigh the banner", "a") for i in range(20)]
     copies = [(100 + i, "A much copied story\nin two lines", "a") for i in range(20)]
