@@ -22,7 +22,11 @@ def spare_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+# For tables whose rows are large arrays: row groups this small keep few of them in memory at once.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
+
+
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written once as Parquet in the cluster's shared folder and read back.
 
     It cuts the lineage of what follows, survives the loss of executors, and
@@ -31,5 +35,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     the shared folder's own clean-up removes them.
     """
     path = join(shared_dir(df.sparkSession), "stancegrid-llm", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
