@@ -200,6 +200,31 @@ def write_whole(df: DataFrame, path: str) -> None:
         raise FileExistsError(f"{path} was written by another run; the copy of this one is {unfinished}")
 
 
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int, **options: str) -> None:
+    """Write a Parquet table whose rows lie in numbered buckets by a hash of ``keys``; see ``read_bucketed``.
+
+    Rows are brought together by bucket first, so that there are few files.  A
+    bucket with a frequent key is written by several tasks, as several files.
+    """
+    name = f"bucketed_{uuid.uuid4().hex}"
+    together = df.hint("rebalance", buckets, *keys)
+    together.write.options(**options).bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    df.sparkSession.sql(f"DROP TABLE {name}")  # the catalog forgets the name; the files stay
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], buckets: int) -> DataFrame:
+    """Read a table of ``write_bucketed`` so that joins and groups by all its keys need no shuffle of it."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    by, place = ", ".join(f"`{key}`" for key in keys), path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{place}'"
+    )
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def write_json(df: DataFrame, path: str, compression: str | None = "bzip2", mode: str = "error") -> None:
     """Write JSON Lines, bzip2-compressed by default (splittable on read)."""
     writer = df.write.mode(mode)
