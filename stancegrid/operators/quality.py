@@ -32,6 +32,23 @@ def latest_per_key(df: DataFrame, key: str = "id", order=("retrieved_on", "score
     return df.groupBy(key).agg(F.max(packed).alias("best")).select(key, "best.*").select(*df.columns)
 
 
+# Ids of this many repeated rows are broadcast.
+REPEATED_BROADCAST_ROWS = 2_000_000
+
+
+def latest_rows(df: DataFrame, key: str = "id", order=("retrieved_on", "score")) -> DataFrame:
+    """The same rows as ``latest_per_key``, for tables in which most keys occur once.
+
+    Those rows are kept where they are read.  Only rows whose key occurs
+    again are compared, which spares the others a sort and a shuffle with all their text.
+    """
+    repeated = df.groupBy(F.col(key).alias("_again")).count().where("count > 1").select("_again")
+    repeated = broadcast_if_small(repeated, REPEATED_BROADCAST_ROWS)
+    again = df[key].eqNullSafe(repeated["_again"])
+    several = df.join(repeated, again, "left_semi")
+    return df.join(repeated, again, "left_anti").unionByName(latest_per_key(several, key, order))
+
+
 def withdrawn_ids(comments: DataFrame, marks=WITHDRAWN_BODIES) -> DataFrame:
     """Ids of the comments whose latest capture has one of ``marks`` as its body.
 

@@ -28,14 +28,14 @@ def _write_version(spark: SparkSession, df: DataFrame, folder: str, partition_by
 
 def dedupe_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest captured version of every comment id; stored as the deduplicated comments table."""
-    latest = quality.latest_per_key(tables.comments(spark, base_dir))
+    latest = quality.latest_rows(tables.comments(spark, base_dir))
     path = _write_version(spark, latest, tables.work_dir(spark, base_dir, "dedupe", "comments"))
     return files.read_parquet(spark, path)
 
 
 def dedupe_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest captured version of every story id; stored as the deduplicated stories table."""
-    latest = quality.latest_per_key(tables.submissions(spark, base_dir))
+    latest = quality.latest_rows(tables.submissions(spark, base_dir))
     path = _write_version(spark, latest, tables.work_dir(spark, base_dir, "dedupe", "submissions"))
     return files.read_parquet(spark, path)
 

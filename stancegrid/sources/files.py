@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 # jobs building the same table at once never write into one folder.
 _VERSION_DIR = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
+# Marks a version that replaces all parts of its table before it.
+WHOLE = "_WHOLE"
+
 
 # --------------------------------------------------------------------------- paths
 
@@ -61,9 +64,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, join(path, "_SUCCESS"))
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Write the ``_SUCCESS`` marker of a folder filled by several writes."""
-    p, fs = _hadoop_path(spark, join(path, "_SUCCESS"))
+def mark_complete(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> None:
+    """Write the ``_SUCCESS`` marker of a folder filled by several writes, or another ``marker``."""
+    p, fs = _hadoop_path(spark, join(path, marker))
     fs.create(p, True).close()
 
 
@@ -102,6 +105,16 @@ def latest_version_path(spark: SparkSession, path: str) -> str | None:
     return join(path, versions[-1][1]) if versions else None
 
 
+def table_parts(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a table stored in parts: of the finished versions, the last one marked whole and those after it."""
+    parts = []
+    for part in reversed(version_paths(spark, path).values()):
+        parts.append(part)
+        if path_exists(spark, join(part, WHOLE)):
+            break
+    return parts[::-1]
+
+
 def next_version_path(spark: SparkSession, path: str) -> str:
     """Folder for a new version, numbered after every version ever started."""
     versions = _versions(spark, path, complete_only=False)
