@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -38,10 +39,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @functools.cache
 def encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary of a rank file, in which the text of special tokens is ordinary text."""
+    """The vocabulary of a rank file, with the added tokens that the tokenizer's JSON file beside it names."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    # An added token may also be in the ranks, where it can't stay.
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(
@@ -55,7 +60,7 @@ def token_pieces(
     """The pieces of every document: doc_id, piece, start, length and ids (little-endian 32-bit integers).
 
     ``ranks_path`` names the vocabulary's rank file; without it the one in the
-    folder TOKENIZER_DIR is used.  A null text counts as empty, whose only piece is
+    folder TOKENIZER_DIR is used.  The text of an added token gives its single id.  A null text counts as empty, whose only piece is
     the closing id.  Repeated rows give repeated pieces.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -68,7 +73,7 @@ def token_pieces(
                 part = batch.slice(begin, 1000)
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
                 for row, value in enumerate(part.column(1)):
-                    tokens = np.array(vocabulary.encode_ordinary(value.as_py() or ""), "<u4").tobytes() + end
+                    tokens = np.array(vocabulary.encode(value.as_py() or "", allowed_special="all"), "<u4").tobytes() + end
                     n = len(tokens) // 4
                     edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(edges, edges[1:])):

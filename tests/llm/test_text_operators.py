@@ -22,7 +22,7 @@ from stancegrid.llm import html_text, packing, pieces, quality_rules
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PROSE = "The harbour was quiet, and the boats lay still. Nobody had come down to the water since the storm."
-ODD_TEXTS = [None, "", " ", "a", "  a  b ", "é中\nx y\t", "▁ a", "<s> <0x0A>", "\x00", "x" * 20_000, PROSE * 300, "!!! ###"]
+ODD_TEXTS = [None, "", " ", "a", "  a  b ", "é中\nx y\t", "▁ a", "<s> <0x0A>", "\x00", "x" * 20_000, PROSE * 300, "!!! ###", "<|endoftext|>", " a <|endoftext|>\n b<|endoftext|>"]
 DOC_SCHEMA = "doc_id bigint, text string, verdict string, Key string, ids int, n_chars bigint"
 
 
@@ -156,6 +156,7 @@ def test_packing_stops_when_nothing_fits_together(spark):
     assert check_sequences(packing.pack(pieces_, capacity=100, group_items=500).collect(), 100) == 3000
 
 
+TIDES = "Tides The sea & the shore. Again. Short."
 ARTICLE = "<h1>Tides</h1><p>The sea &amp; the <b>shore</b>.\n\n Again.<p>Short.</p>"
 
 
@@ -176,6 +177,19 @@ ARTICLE = "<h1>Tides</h1><p>The sea &amp; the <b>shore</b>.\n\n Again.<p>Short.<
         (f"<article><script>var a='</p>';</script><!-- <p>no</p> --><p title='a>b'>{PROSE}", PROSE),
         ("<article><p>cut off <b", "cut off"),
         ("<nav><a>Only</a> links</nav>", ""),
+        # Names that only contain a word for such parts, or that belong to an element around the article.
+        (f'<article class="post comments-open">{ARTICLE}</article>', TIDES),
+        (f'<div class="layout has-sidebar"><p>{PROSE}</p></div>', PROSE),
+        (f'<div class="widget Blog"><div class="post"><p>{PROSE}</p></div></div>', PROSE),
+        (f'<article><header class="entry-header"><h1>High</h1></header>{ARTICLE}</article>', f"High {TIDES}"),
+        (f'<article><section id="related-work"><p>{PROSE}</p></section></article>', PROSE),
+        (f'<div class="sidebar"><article>{ARTICLE}</article></div>', TIDES),
+        (f'<form id="all"><div class="ad-slot">Buy</div><main>{ARTICLE}</main></form>', TIDES),
+        ("<form>Your name</form>", ""),
+        # In a marked article a link line is text, a list of them is not.
+        (f"<article><p><a>Part two</a></p>{ARTICLE}<p><a>Part one</a></p></article>", f"Part two {TIDES} Part one"),
+        (f"<main><p><a>A</a><p><a>B</a><p><a>C</a>{ARTICLE}<ul><li><a>D</a><li><a>E</a><li><a>F</a></ul></main>", TIDES),
+        (f"<article>{ARTICLE}<div class='comment-list'>First!</div><div class='site-footer'>Us</div></article>", TIDES),
     ],
 )
 def test_main_text(page, text):
