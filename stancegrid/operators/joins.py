@@ -69,15 +69,17 @@ def join_stories(
     prefix: str = STORY_PREFIX,
     link_col: str = "link_id",
     salts: int = 1,
+    key_col: str | None = None,
 ) -> DataFrame:
     """Join rows to every story whose id is ``link_col`` with every prefix removed.
 
     Adds ``title`` and ``submission_score``; rows without a story drop out and a
     story stored twice doubles its rows.  With ``salts`` above 1 the rows of one
     story are spread over that many join keys, for plans in which adaptive
-    execution does not split a hot story.
+    execution does not split a hot story.  ``key_col`` names a column that holds
+    the story's id already, as in tables stored by story.
     """
-    keyed = rows.withColumn("__story_key", C.submission_key(link_col, prefix))
+    keyed = rows.withColumn("__story_key", F.col(key_col) if key_col else C.submission_key(link_col, prefix))
     s = submissions.select(F.col("id").alias("__story_id"), "title", F.col("score").alias("submission_score"))
     on = keyed["__story_key"] == s["__story_id"]
     if salts > 1:

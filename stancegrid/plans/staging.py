@@ -13,7 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from stancegrid.functions import columns as C
 from stancegrid.operators import quality
 from stancegrid.sources import files, tables
 from stancegrid.sources.schemas import ANNOTATIONS_CSV_SCHEMA, COMMENTS_SCHEMA, SUBMISSIONS_SCHEMA
@@ -117,9 +119,50 @@ def read_merged_comments(spark: SparkSession, table_dir: str) -> DataFrame:
     return rows if len(parts) == 1 else quality.latest_per_key(rows)
 
 
+# --------------------------------------------------------------------------- tables arranged by story
+
+
+def write_by_story(comments: DataFrame, submissions: DataFrame, path: str, parts: int | None = None) -> None:
+    """Store both tables in numbered parts by story, so that joins by story move neither of them.
+
+    All rows and columns stay; comments get the id of their story in ``story``.  There
+    are as many ``parts`` as the session's shuffles have, unless given.  All comments of a story lie in one part,
+    which a join reads in one task, so a part should hold more than the largest story.
+    """
+    parts = parts or int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = comments.withColumn("story", C.submission_key("link_id"))
+    files.write_bucketed(keyed, files.join(path, f"comments-{parts}"), ["story"], parts)
+    files.write_bucketed(submissions, files.join(path, f"submissions-{parts}"), ["id"], parts)
+
+
+def read_by_story(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, int]:
+    """The comments, with ``story``, and stories of ``write_by_story``, and their number of parts."""
+    folders = {name.split("-")[0]: (full, int(name.split("-")[1])) for name, full, _ in files.list_children(spark, path) if "-" in name}
+    (comments, parts), (submissions, _) = folders["comments"], folders["submissions"]
+    keyed = StructType([*COMMENTS_SCHEMA, StructField("story", StringType())])
+    return (
+        files.read_bucketed(spark, comments, keyed, ["story"], parts),
+        files.read_bucketed(spark, submissions, SUBMISSIONS_SCHEMA, ["id"], parts),
+        parts,
+    )
+
+
 # --------------------------------------------------------------------------- queries over a folder
 
 
+def store_by_story(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store comments and stories by story; one row per story with its part and its rows in both tables."""
+    path = files.next_version_path(spark, tables.work_dir(spark, base_dir, "by_story"))
+    write_by_story(tables.comments(spark, base_dir), tables.submissions(spark, base_dir), path)
+    files.mark_complete(spark, path)
+    comments, submissions, parts = read_by_story(spark, path)
+    comment_rows = comments.groupBy("story").agg(F.count(F.lit(1)).alias("comment_rows"))
+    story_rows = submissions.groupBy(F.col("id").alias("story")).agg(F.count(F.lit(1)).alias("story_rows"))
+    counts = comment_rows.join(story_rows, "story", "full").fillna(0, ["comment_rows", "story_rows"])
+    # Spark numbers buckets by this hash.
+    return counts.select("story", F.pmod(F.hash("story"), F.lit(parts)).alias("part"), "comment_rows", "story_rows")
+
+
 def parquet_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored comments table read with its fixed schema."""
     return files.read_parquet(spark, files.join(base_dir, "comments.parquet"), COMMENTS_SCHEMA)
@@ -142,4 +185,8 @@ def report_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 REPORT_CSV_ROUNDTRIP_SQL = "SELECT id, title, score FROM submissions"
 PARQUET_SCAN_SQL = "SELECT * FROM comments"
+STORY_ROWS_SQL = """
+SELECT coalesce(c.story, s.story) AS story, coalesce(comment_rows, 0) AS comment_rows, coalesce(story_rows, 0) AS story_rows
+FROM (SELECT replace(link_id, 't3_', '') AS story, count(*) AS comment_rows FROM comments GROUP BY 1) c
+FULL JOIN (SELECT id AS story, count(*) AS story_rows FROM submissions GROUP BY 1) s ON c.story = s.story"""
 PARQUET_SINK_SQL = "SELECT * FROM submissions"

@@ -7,6 +7,7 @@ restarts where it stopped:
 * ``stage_comments``       -- append rows unchanged to a Parquet table (file sink, exactly once)
 * ``score_comments``       -- append model predictions to a Parquet table (file sink, exactly once)
 * ``dedupe_comments``      -- append each comment id once, ever (ids kept in the state store)
+* ``join_stories``         -- append comments joined to their stories, which arrive as a stream as well
 * ``daily_sentiment``      -- running per-day shares, published after every micro-batch
 * ``state_counts``         -- running per-state comment counts, published after every micro-batch
 
@@ -23,6 +24,7 @@ Each ``start_*`` returns the running ``StreamingQuery``.  With
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ from stancegrid.operators import filters, joins
 from stancegrid.plans import prepare
 from stancegrid.plans.scoring import score_rows
 from stancegrid.sources import files
-from stancegrid.sources.schemas import COMMENTS_SCHEMA
+from stancegrid.sources.schemas import COMMENTS_SCHEMA, SUBMISSIONS_SCHEMA
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,11 +61,13 @@ def _stories(submissions: DataFrame) -> tuple[DataFrame, int]:
     return static, STORY_SALTS if static is stories else 1
 
 
-def read_landing(spark: SparkSession, landing: str, fmt: str = "json", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of comment rows with the fixed schema."""
+def read_landing(
+    spark: SparkSession, landing: str, fmt: str = "json", max_files_per_trigger: int | None = None, schema=COMMENTS_SCHEMA
+) -> DataFrame:
+    """The landing folder as a stream of rows with a fixed schema, that of the comments by default."""
     if fmt not in _FORMATS:
         raise ValueError(f"unsupported landing format {fmt!r}")
-    reader = spark.readStream.schema(COMMENTS_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "json":
@@ -94,24 +98,56 @@ def start_stage_comments(
     return _append_parquet(read_landing(spark, landing, fmt, max_files_per_trigger), table, checkpoint, available_now, "stage")
 
 
+@contextlib.contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, on local disk and in checkpoints rather than in executor memory.
+
+    A stream keeps the settings it started with; later ones get the session's own.
+    """
+    usual = spark.conf.get(STATE_STORE, None)
+    if not usual or "HDFSBacked" in usual:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, usual) if usual else spark.conf.unset(STATE_STORE)
+
+
 def start_dedupe_comments(
     spark: SparkSession, landing: str, table: str, checkpoint: str, fmt: str = "json", available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append a comment row only if its id was never emitted before, across restarts.
 
-    The ids seen live in the state store of the checkpoint; a RocksDB state
-    store keeps that set on local disk and in checkpoints rather than in
-    executor memory.
+    The ids seen live in the state store of the checkpoint.
     """
     firsts = read_landing(spark, landing, fmt, max_files_per_trigger).dropDuplicates(["id"])
-    usual = spark.conf.get(STATE_STORE, None)
-    if not usual or "HDFSBacked" in usual:
-        spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with _state_on_disk(spark):
         return _append_parquet(firsts, table, checkpoint, available_now, "dedupe")
-    finally:  # a stream keeps the settings it started with; later ones get the session's own
-        spark.conf.set(STATE_STORE, usual) if usual else spark.conf.unset(STATE_STORE)
+
+
+def start_join_stories(
+    spark: SparkSession,
+    comments_landing: str,
+    stories_landing: str,
+    table: str,
+    checkpoint: str,
+    fmt: str = "json",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append every scoreable comment with its story as soon as both have arrived, in either order.
+
+    Both sides wait in the state store without a time limit, since a story may be
+    captured again and a comment may come late; the state therefore grows with both
+    streams.  The comments of one story are spread over ``STORY_SALTS`` keys, so that a pinned
+    story does not fill one task.  Repeats multiply, as in the batch join.
+    """
+    comments = read_landing(spark, comments_landing, fmt, max_files_per_trigger)
+    stories = read_landing(spark, stories_landing, fmt, max_files_per_trigger, SUBMISSIONS_SCHEMA)
+    joined = joins.join_submissions(filters.scoreable(comments), stories, salts=STORY_SALTS).drop("comment_id")
+    with _state_on_disk(spark):
+        return _append_parquet(joined, table, checkpoint, available_now, "stories")
 
 
 def start_score_comments(

@@ -9,11 +9,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stancegrid.operators import joins
 from stancegrid.operators.quality import latest_per_key
 from stancegrid.plans import staging
-from stancegrid.sources import files
+from stancegrid.sources import files, tables
 from stancegrid.sources.schemas import COMMENTS_SCHEMA, SUBMISSIONS_SCHEMA
-from tests.conftest import sf_dir
+from tests.conftest import assert_same_rows, rows_of_spark, sf_dir
 
 
 def _fresh(name: str) -> str:
@@ -171,3 +172,28 @@ def test_staging_refresh_builds_a_new_version(spark):
     assert first.inputFiles() != again.inputFiles()
     assert files.list_versions(spark, f"{out}/annotations") == [1, 2]
     assert _multiset(again) == _multiset(labels)
+
+
+def test_tables_stored_by_story_join_without_a_shuffle(spark, tmp_path):
+    base, path = sf_dir("sf0.01"), str(tmp_path)
+    comments, submissions = tables.comments(spark, base), tables.submissions(spark, base)
+    staging.write_by_story(comments, submissions, path, parts=5)
+    by_story, stories, parts = staging.read_by_story(spark, path)
+    assert parts == 5 and rows_of_spark(by_story.drop("story")) == rows_of_spark(comments)
+    assert rows_of_spark(stories) == rows_of_spark(submissions)
+    columns = ["id", "title", "submission_score", "score"]
+    joined = joins.join_stories(by_story, stories.hint("merge"), key_col="story").select(columns)
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert rows_of_spark(joined) == rows_of_spark(joins.join_stories(comments, submissions).select(columns))
+
+
+def test_stories_and_their_parts(spark):
+    base = sf_dir("odd")
+    found = staging.store_by_story(spark, base)
+    assert_same_rows(found.drop("part"), base, staging.STORY_ROWS_SQL)
+    path = files.latest_version_path(spark, tables.work_dir(spark, base, "by_story"))
+    comments, submissions, _ = staging.read_by_story(spark, path)
+    # File names end with the number of their part.
+    number = F.regexp_extract(F.input_file_name(), r"_(\d+)(?:\.c\d+)?\.[^/]*$", 1).cast("int")
+    stored = comments.select("story", number.alias("part")).union(submissions.select("id", number)).distinct()
+    assert rows_of_spark(stored) == rows_of_spark(found.select("story", "part"))

@@ -113,3 +113,20 @@ def test_hot_story_is_spread_when_stories_are_not_broadcast(spark, tables, monke
     folder = _run_waves(spark, t["comments"], states, waves=1)
     batch = agg.count_by_state(prepare.scoring_rows(t["comments"], t["submissions"]))
     assert _multiset(jobs.latest_published(spark, f"{folder}/states")) == _multiset(batch)
+
+
+@pytest.mark.parametrize("stories_first", [True, False])
+def test_comments_and_stories_meet_in_any_order(spark, tables, stories_first):
+    _, t = tables
+    folder = tempfile.mkdtemp(prefix="stancegrid-stream-")
+    comments, stories = t["comments"], t["submissions"]
+    late = F.col("score") % 2 == 0
+    waves = [(comments.where(late), stories.limit(0)), (comments.limit(0), stories.where(~late)), (comments.where(~late), stories.where(late))]
+    for some_comments, some_stories in waves[::-1] if stories_first else waves:
+        files.write_json(some_comments, f"{folder}/comments", mode="append")
+        files.write_json(some_stories, f"{folder}/stories", mode="append")
+        query = jobs.start_join_stories(spark, f"{folder}/comments", f"{folder}/stories", f"{folder}/table", f"{folder}/ckpt")
+        query.awaitTermination()
+        assert query.exception() is None
+    want = prepare.scoring_rows(comments, stories).drop("comment_id")
+    assert want.count() and _multiset(spark.read.parquet(f"{folder}/table").select(want.columns)) == _multiset(want)
