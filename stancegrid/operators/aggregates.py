@@ -9,7 +9,9 @@ stage as one partial row per task instead of all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancegrid.constants import BAD_DAYS, TOP_K, US_STATES
@@ -121,6 +123,21 @@ def top_stories(story_rates: DataFrame, by: str = "pos", k: int = TOP_K) -> Data
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def number_rows(df: DataFrame, group: str, order: list[Column], store: Callable[[DataFrame], DataFrame], out: str = "rank") -> DataFrame:
+    """Number the rows of every group from 1 in ``order``, however many rows a group has.
+
+    The table is sorted as a whole and stored by ``store``, which writes a table and reads it back.  A row's
+    number is its place in its part of the sorted table plus the group's rows in earlier parts.
+    """
+    placed = store(df.orderBy(group, *order).withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    parts = placed.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
+    earlier = F.sum("_rows").over(Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select(group, "_part", (F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")).alias("_start"))
+    numbered = placed.join(F.broadcast(starts), [group, "_part"]).withColumn(out, F.col("_at") + F.col("_start"))
+    return numbered.select(*df.columns, out)
+
+
 def date_bounds(daily: DataFrame, date_col: str = "date", exclude=BAD_DAYS) -> DataFrame:
     """``first_day, last_day`` (DATE) of a daily report after dropping known-bad days."""
     days = filters.exclude_dates(daily.select(C.parse_date(date_col).alias("d")), "d", exclude)

@@ -9,7 +9,7 @@ they were scored with.
 
 from __future__ import annotations
 
-import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +66,28 @@ def predictions_path(spark: SparkSession, base_dir: str, model_path: str) -> str
     return tables.work_dir(spark, base_dir, "predictions", f"model_{model_version}")
 
 
+def stored_scores(spark: SparkSession, base_dir: str, model_path: str, refresh: bool = False) -> DataFrame:
+    """``score_comment_rows`` of all comments, stored until the comments or the heads change.
+
+    Every job that needs probabilities or labels per comment reads this table.
+    """
+    state = files.state(spark, files.join(base_dir, "comments.parquet"))
+    path = tables.work_dir(spark, base_dir, "scores", model_path.rstrip("/").rsplit("/", 1)[-1], state)
+
+    def build() -> DataFrame:
+        return score_comment_rows(spread(tables.comments(spark, base_dir)), training.load_heads(model_path)).drop("grams")
+
+    return files.load_or_build(spark, path, build, refresh)
+
+
 def stored_predictions(spark: SparkSession, base_dir: str, refresh: bool = False, target: str = TARGET) -> DataFrame:
     """The predictions table of ``base_dir`` for one target: trained/loaded heads, scored once, stored."""
     model_path = training.train_or_load(spark, base_dir, target=target)
 
     def build() -> DataFrame:
-        comments = spread(tables.comments(spark, base_dir))
-        return score_rows(comments, tables.submissions(spark, base_dir), training.load_heads(model_path))
+        labelled = filters.threshold_labels(stored_scores(spark, base_dir, model_path, refresh))
+        rows = joins.join_stories(labelled, tables.submissions(spark, base_dir), link_col="id")
+        return rows.select(*prepare.PREDICTION_COLUMNS)
 
     return files.load_or_build(
         spark, predictions_path(spark, base_dir, model_path), build, refresh, schema=PREDICTIONS_SCHEMA
@@ -89,8 +104,7 @@ def scoring_input(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both heads' class probabilities (32-bit) for every scoring row."""
-    model = training.load_heads(training.train_or_load(spark, base_dir))
-    scored = score_comment_rows(spread(tables.comments(spark, base_dir)), model)
+    scored = stored_scores(spark, base_dir, training.train_or_load(spark, base_dir))
     joined = joins.join_stories(scored, tables.submissions(spark, base_dir), link_col="id")
     return joined.select("id", "created_utc", "comments_score", "pos_prob", "neg_prob")
 
@@ -112,13 +126,15 @@ def score_comments(spark: SparkSession, base_dir: str, refresh: bool = False, ta
 
 def sentiment_by_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoring rows and shares of model-positive and model-negative comments per labelled target and UTC day."""
-    predictions = [
-        stored_predictions(spark, base_dir, target=target).select(
-            F.lit(target).alias("target"), C.epoch_to_day("created_utc", "UTC").alias("date"), "pos_label", "neg_label"
-        )
-        for target in TARGETS
-    ]
-    return functools.reduce(DataFrame.unionByName, predictions).groupBy("target", "date").agg(
+    rows = filters.scoreable(spread(tables.comments(spark, base_dir)))
+    rows = prepare_grams(rows.select(F.col("link_id").alias("id"), "created_utc", "body"))
+    for target in TARGETS:  # each comment is cleaned once for all heads
+        model = training.load_heads(training.train_or_load(spark, base_dir, target=target))
+        rows = filters.threshold_labels(models.score(rows, model)).drop("pos_prob", "neg_prob")
+        rows = rows.withColumn(target, F.struct(F.lit(target).alias("target"), "pos_label", "neg_label")).drop("pos_label", "neg_label")
+    rows = joins.join_stories(rows.drop("grams"), tables.submissions(spark, base_dir), link_col="id")
+    rows = rows.select(C.epoch_to_day("created_utc", "UTC").alias("date"), F.inline(F.array(*TARGETS)))
+    return rows.groupBy("target", "date").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("pos_label").alias("Positive"), F.avg("neg_label").alias("Negative")
     )
 
@@ -138,8 +154,7 @@ def sentiment_by_reply_depth(spark: SparkSession, base_dir: str) -> DataFrame:
 
     comments = tables.comments(spark, base_dir)
     depths = threads.reply_depths(threads.latest_parents(comments), store)
-    model = training.load_heads(training.train_or_load(spark, base_dir))
-    labelled = filters.threshold_labels(score_comment_rows(spread(comments), model))
+    labelled = filters.threshold_labels(stored_scores(spark, base_dir, training.train_or_load(spark, base_dir)))
     rows = joins.join_stories(labelled, tables.submissions(spark, base_dir), link_col="id")
     rows = rows.select("comment_id", "pos_label", "neg_label")
     return rows.join(depths, rows["comment_id"] == depths["id"], "left").groupBy("depth").agg(
@@ -205,11 +220,16 @@ def write_reports(spark: SparkSession, predictions: DataFrame, submissions: Data
     rates = agg.all_rates(predictions)
     rates.write.partitionBy("grouping").parquet(rates_path)
     rates = files.read_parquet(spark, rates_path, rates.schema)
-    written = []
-    for name, df in build_reports(rates, submissions).items():
-        path = files.join(run, name)
-        files.write_report(df, path, order_by=report_order(name), single_file=name not in UNBOUNDED_REPORTS)
-        written.append((name, path))
+    reports = build_reports(rates, submissions)
+    written = [(name, files.join(run, name)) for name in reports]
+
+    def write(report: tuple[str, str]) -> None:
+        name, path = report
+        files.write_report(reports[name], path, order_by=report_order(name), single_file=name not in UNBOUNDED_REPORTS)
+
+    # Most reports are small, so their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=len(written)) as pool:
+        list(pool.map(write, written))
     files.mark_complete(spark, run)
     counted = [
         files.read_report(spark, path, RATE_SCHEMAS[name])

@@ -190,12 +190,13 @@ def train_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def held_out_scores(spark: SparkSession, base_dir: str, as_float: bool = True) -> DataFrame:
-    """``head, prob, target`` of every row on each stored head's test side, from one pass over the comments."""
+    """``head, input_id, prob, target`` of every row on each stored head's test side, from one pass over the comments."""
     model = load_heads(train_or_load(spark, base_dir))
     scored = models.score(_training_rows(spark, base_dir), model, as_float)
     heads = [
         F.struct(
             F.lit(head).alias("head"),
+            F.col("input_id"),
             F.col(f"{head}_prob").alias("prob"),
             F.col(target).alias("target"),
             feat.split_side("input_id", head).alias("side"),

@@ -87,6 +87,22 @@ def rescore(
     return files.read_parquet(spark, path, PREDICTIONS_SCHEMA)
 
 
+def text_labels_dir(spark: SparkSession, base_dir: str, model_path: str) -> str:
+    return tables.work_dir(spark, base_dir, "text_labels", model_path.rstrip("/").rsplit("/", 1)[-1])
+
+
+def latest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions in which each comment and story counts once, in its latest version; stored until the tables or heads change."""
+    model_path = training.train_or_load(spark, base_dir)
+    states = [files.state(spark, files.join(base_dir, f"{name}.parquet")) for name in ("comments", "submissions")]
+    stored = tables.work_dir(spark, base_dir, "latest_predictions", model_path.rstrip("/").rsplit("/", 1)[-1], "-".join(states))
+    if path := files.latest_version_path(spark, stored):
+        return files.read_parquet(spark, path, PREDICTIONS_SCHEMA)
+    comments = quality.latest_rows(spread(tables.comments(spark, base_dir)))
+    submissions = quality.latest_rows(tables.submissions(spark, base_dir))
+    return rescore(spark, comments, submissions, model_path, text_labels_dir(spark, base_dir, model_path), stored)
+
+
 def rescore_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored predictions of ``base_dir`` after its tables changed; the reports read them from now on."""
     model_path = training.train_or_load(spark, base_dir)
@@ -95,7 +111,7 @@ def rescore_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         spread(tables.comments(spark, base_dir)),
         tables.submissions(spark, base_dir),
         model_path,
-        tables.work_dir(spark, base_dir, "text_labels", model_path.rstrip("/").rsplit("/", 1)[-1]),
+        text_labels_dir(spark, base_dir, model_path),
         scoring.predictions_path(spark, base_dir, model_path),
     )
 

@@ -156,11 +156,13 @@ def read_csv(
     schema: T.StructType | str | None = None,
     header: bool = True,
     multi_line: bool = True,
+    by_name: bool = True,
 ) -> DataFrame:
     """Read headed CSV.  Quoted fields may hold commas, doubled quotes and, with ``multi_line``, newlines.
 
     With a header, the schema's columns are found by name, in any order; a
-    missing one is an error and further ones are left out.  Files without
+    missing one is an error and further ones are left out.  That reads the header
+    first, which ``by_name=False`` saves where the columns are known to be in order.  Files without
     newlines in fields should be read with ``multi_line=False``, which lets
     several tasks share a file.
 
@@ -182,7 +184,7 @@ def read_csv(
         return reader.option("inferSchema", True).csv(path)
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    if not header:
+    if not header or not by_name:
         return reader.schema(schema).csv(path)
     in_file = reader.csv(path).columns
     if missing := [name for name in schema.names if name not in in_file]:
@@ -279,8 +281,8 @@ def write_report(
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a report written by ``write_report``."""
-    return read_csv(spark, path, schema=schema, header=True)
+    """Read a report written by ``write_report``, whose columns ``schema`` gives in order."""
+    return read_csv(spark, path, schema=schema, header=True, by_name=False)
 
 
 # --------------------------------------------------------------------------- stores
