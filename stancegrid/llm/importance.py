@@ -3,13 +3,10 @@
 Two generative models describe texts as bags of hashed one- and two-word grams:
 one of target text, from documents labelled good, and one of the raw corpus, from
 every document.  A document's importance is the log ratio of its probabilities
-under the two, taken for ``GRAMS`` of its grams on average, so that long texts are not
-judged more harshly than short ones.  Adding Gumbel noise to the importances and taking the k largest
+under the two.  Adding Gumbel noise to the importances and taking the k largest
 draws k documents without replacement, in proportion to their importance.
 
-k is the number of documents whose importance looks like that of good documents:
-the dividing importance is the one that errs least on labelled documents which had
-no part in the target model.
+k is the share of good documents among the labelled ones, times the number of documents.
 """
 
 from __future__ import annotations
@@ -29,16 +26,13 @@ from stancegrid.llm.frames import documents, spare_name, stored
 from stancegrid.sources.tables import read_table
 
 BUCKETS = 16384
-# At most this many labelled documents, drawn by a hash of their ids, fit and check the target model.
+# About this many labelled documents at most, drawn by a hash of their ids, are looked at for the target model.
 MAX_LABELLED = 50_000
 SEED = 7
 SMOOTHING = 1.0
-# The text length, in grams, for which importances are stated.
-GRAMS = 100
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
-TWICE = np.uint64(0x2545F4914F6CDD1D)
 
 
 class TokenHashes(dict):
@@ -59,14 +53,10 @@ def token_hashes() -> TokenHashes:
 
 
 def gram_buckets(text: str | None, buckets: int = BUCKETS) -> np.ndarray:
-    """The bucket of every gram of a text: words and runs of marks, alone and in pairs.
-
-    A word said twice in a row is the same gram for every word, so stuttering
-    text counts as one habit.
-    """
+    """The bucket of every gram of a text: words and runs of marks, alone and in pairs."""
     tokens = TOKEN.findall((text or "").lower())
     one = np.fromiter(map(token_hashes().__getitem__, tokens), np.uint64, len(tokens))
-    two = np.where(one[1:] == one[:-1], TWICE, (one[:-1] ^ (one[1:] >> np.uint64(7))) * MIX + one[1:])
+    two = (one[:-1] ^ (one[1:] >> np.uint64(7))) * MIX + one[1:]
     return (np.concatenate([one, two]) * MIX >> np.uint64(40)).astype(np.int64) % buckets
 
 
@@ -101,16 +91,19 @@ def importance(text: Column, ratios: np.ndarray) -> Column:
     """The log importance of each text; 0 for a text without words."""
 
     def weigh(texts: pa.Array) -> pa.Array:
-        found = (ratios[gram_buckets(text.as_py(), len(ratios))] for text in texts)
-        return pa.array([GRAMS * float(f.mean()) if f.size else 0.0 for f in found], pa.float64())
+        return pa.array([float(ratios[gram_buckets(text.as_py(), len(ratios))].sum()) for text in texts], pa.float64())
 
     return F.arrow_udf(weigh, "double").asNondeterministic()(text)
 
 
+def _uniform(row_id: Column, seed: int) -> Column:
+    """A number between 0 and 1 that depends on the id and the seed alone."""
+    return (F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(2**52)) + 0.5) / F.lit(2.0**52)
+
+
 def gumbel(row_id: Column, seed: int = SEED) -> Column:
-    """Gumbel noise that depends on the id alone, so that a rerun draws the same documents."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(2**52)) + 0.5) / F.lit(2.0**52)
-    return -F.log(-F.log(uniform))
+    """Gumbel noise that depends on the id, so that a rerun with the same seed draws the same documents."""
+    return -F.log(-F.log(_uniform(row_id, seed)))
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
@@ -132,52 +125,34 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def dividing_importance(checked: list[tuple[float, int]]) -> float:
-    """The value that errs least when documents above it pass for good: the middle of the widest such gap."""
-    checked = sorted(checked)
-    errors = best = sum(1 for _, good in checked if not good)
-    gaps = [(errors, -math.inf, -math.inf)]
-    for (weight, good), (following, _) in zip(checked, [*checked[1:], (math.inf, 1)]):
-        errors += 1 if good else -1
-        best = min(best, errors)
-        gaps.append((errors, weight, following))
-    found = [(b - a if a > -math.inf else math.inf, a, b) for n, a, b in gaps if n == best and (a < b or a == -math.inf)]
-    _, a, b = max(found, key=lambda gap: gap[0])
-    return a if math.isinf(b) or math.isinf(a) else (a + b) / 2
-
-
 class Resampler:
     """Importances of ``docs`` (doc_id, text) and the key that the k documents drawn reach."""
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED):
+    def __init__(self, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = SEED):
         # Contradicting labels of one document count as bad.
         labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
-        drawn = F.xxhash64(F.lit(SEED), "doc_id")
-        labels = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        labels = labels.orderBy(drawn).limit(max_labelled)
-        labels = stored(labels.select("doc_id", "good", (F.pmod(drawn, F.lit(2)) == 0).alias("fits")), "labelled")
-        labelled = docs.join(F.broadcast(labels), "doc_id", "left")
-        is_target = F.coalesce(F.col("fits") & (F.col("good") == 1), F.lit(False))
-        self.ratios = gram_ratios(labelled.select("text", is_target.alias("is_target")))
-        weighed = labelled.select("doc_id", importance(F.col("text"), self.ratios).alias("importance"), "good", "fits")
-        self.weighed = stored(weighed.withColumn("key", F.col("importance") + gumbel(F.col("doc_id"))), "importances")
-        checked = self.weighed.where("good = 0 or not fits").groupBy("doc_id")
-        checked = checked.agg(F.min("importance"), F.first("good")).drop("doc_id").collect()
-        divide = dividing_importance([(r[0], r[1]) for r in checked])
-        k = self.weighed.where(F.col("importance") > divide).count()
+        labels = stored(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labelled")
+        n, share = labels.agg(F.count(F.lit(1)), F.avg("good")).first()
+        chance = min(1.0, max_labelled / max(n, 1))
+        good = labels.where((F.col("good") == 1) & (_uniform(F.col("doc_id"), SEED) < chance)).select("doc_id", F.lit(True).alias("is_target"))
+        targets = docs.join(F.broadcast(good), "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+        self.ratios = gram_ratios(targets)
+        weighed = docs.select("doc_id", importance(F.col("text"), self.ratios).alias("importance"))
+        self.weighed = stored(weighed.withColumn("key", F.col("importance") + gumbel(F.col("doc_id"), seed)), "importances")
+        k = round(self.weighed.count() * (1.0 if share is None else share))
         self.least_key = kth_largest(self.weighed, "key", k) if k else math.inf
 
 
-def select_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def select_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", seed: int = SEED) -> DataFrame:
     """The documents drawn by importance, with all columns as they were.
 
     A null text counts as empty.  Documents tied for the last place are all
     drawn, and so are all copies of a repeated row.  Without any labelled
     documents nothing tells good text from bad, and every document stays.
     """
-    found = Resampler(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), labels)
+    found = Resampler(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), labels, seed=seed)
     key = spare_name(docs, "key")
-    keyed = docs.withColumn(key, importance(F.col(text), found.ratios) + gumbel(F.col(doc_id)))
+    keyed = docs.withColumn(key, importance(F.col(text), found.ratios) + gumbel(F.col(doc_id), seed))
     return keyed.where(F.col(key) >= found.least_key).drop(key)
 
 

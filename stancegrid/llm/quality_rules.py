@@ -3,8 +3,8 @@
 A web document is usually good prose with bad lines around it, or bad lines
 throughout.  Each line is held against three rules:
 
-* punctuation: prose ends in a closing mark and does not carry runs of
-  repeated marks (``!!``, ``###``) on a large share of its words;
+* punctuation: prose ends in a closing mark, unless the line was wrapped and the next one
+  goes on, and does not carry runs of repeated marks (``!!``, ``###``) on a large share of its words;
 * navigation: a line cut up by separators (``|``, ``»``) is a menu;
 * boilerplate: short lines with site phrases such as "all rights reserved", and
   filler that says most of its words twice in a row.
@@ -35,24 +35,53 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 MULTIPLIER = 0x5851F42D4C957F2D
 
-CLOSING_MARKS = tuple(".!?…:;\"'”’»)]。！？；：」』")
+# Marks that end a sentence or a quotation: Latin, East Asian, Indic, Arabic, Armenian, Ethiopic, Khmer, Burmese, Tibetan.
+CLOSING_MARKS = tuple(".!?…:;\"'”’»)]。！？；：」』।॥؟؛۔։።។။།")
+# Paragraphs at least this wide may have been wrapped.
+LEAST_WIDTH = 40
 MARK_RUN = re.compile(r"[!?#$%&*|<>~^=+_@]{2,}")
 SEPARATORS = "|»›•·"
+# What sites say about themselves, in English, German, French and Spanish.
 SITE_PHRASES = (
-    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie", "javascript",
-    "lorem ipsum", "sign in", "sign up", "log in", "subscribe", "newsletter", "click here", "read more", "share this",
+    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie", "javascript", "lorem ipsum",
+    "sign in", "sign up", "log in", "subscribe", "newsletter", "click here", "read more", "share this", "skip to content",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "impressum", "anmelden", "weiterlesen", "hier klicken",
+    "tous droits réservés", "politique de confidentialité", "mentions légales", "se connecter", "s'abonner", "lire la suite",
+    "todos los derechos reservados", "política de privacidad", "aviso legal", "iniciar sesión", "suscríbete", "leer más",
 )
 # A site phrase condemns a line of at most this many words; longer lines are prose that mentions it.
 BOILERPLATE_WORDS = 25
 
 
-def failed_rule(line: str) -> str | None:
-    """The first rule that a line with at least one word breaks, or None."""
+def lines_that_close(lines: list[str]) -> list[bool]:
+    """Whether each line, or the wrapped sentence that it is part of, ends in a closing mark.
+
+    A line was wrapped if the first word of the next would have made it wider than its paragraph.
+    """
+    closing = [line.rstrip().endswith(CLOSING_MARKS) for line in lines]
+    if all(closing):
+        return closing
+    end = len(lines)
+    while end:
+        start = end - 1
+        while start and lines[start].strip() and lines[start - 1].strip():
+            start -= 1
+        width = max(map(len, lines[start:end]))
+        if width >= LEAST_WIDTH:
+            for i in range(end - 2, start - 1, -1):
+                wrapped = len(lines[i].rstrip()) + 1 + len(lines[i + 1].split(maxsplit=1)[0]) > width
+                closing[i] = closing[i] or wrapped and closing[i + 1]
+        end = start
+    return closing
+
+
+def failed_rule(line: str, closes: bool) -> str | None:
+    """The first rule that a line with at least one word breaks, or None; ``closes`` is from ``lines_that_close``."""
     words = line.split()
     n_words = len(words)
     if 3 * sum(map(line.count, SEPARATORS)) >= n_words:
         return "navigation"
-    if not line.rstrip().endswith(CLOSING_MARKS) or 3 * len(MARK_RUN.findall(line)) > n_words:
+    if not closes or 3 * len(MARK_RUN.findall(line)) > n_words:
         return "punctuation"
     if 2 * sum(map(eq, words, words[1:])) > n_words:
         return "boilerplate"
@@ -97,13 +126,14 @@ def assess(text: str | None) -> dict:
     word_chars = len(text) - sum(map(text.count, SPACES))
     n_repeat = repeated_words(words)
     seen, good, n_dup, n_bad, lost = set(), [], 0, 0, 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    for line, closes in zip(lines, lines_that_close(lines)):
         if not line.strip(SPACES):
             good.append(line)
             continue
         n_dup += line in seen
         seen.add(line)
-        if failed_rule(line):
+        if failed_rule(line, closes):
             n_bad += 1
             lost += len(line) - sum(map(line.count, SPACES))
         else:

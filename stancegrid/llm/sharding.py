@@ -3,19 +3,19 @@
 Rows are ordered by a digest of their key.  A sample in which every row counts
 by its size gives quantiles of that order, the splitters between ranges of about
 equal size.  The exact sizes and row counts of the ranges are then measured, and
-ranges that came out overfull in either are subdivided.  The finished ranges, a
-few for each thousandth of the data, go to the shards one by one, largest first,
-each to the shard that holds least.
+ranges that came out overfull in either, or too large for a task, are subdivided.  The finished parts
+go to the shards one by one, largest first, each to the shard that holds least.
 
 Rows with equal keys share a range, and so a shard, unless together they hold
 a large part of a shard's size or rows: then their ids subdivide them, so no task
 numbers them all.  All work on rows is done by Spark's own operators; the program
-sees the sample and the ranges' sizes, whose number is fixed.
+sees a sample of fixed size and one row per part.
 """
 
 from __future__ import annotations
 
 import heapq
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from stancegrid.llm.frames import documents, spare_name, stored
 
 SHARDS = 16
-# Ranges are sized for this many; subdividing at most triples their number.
 RANGES = 1024
-SAMPLE = 8 * RANGES
+SAMPLE = 16 * RANGES
+# A range of more bytes or rows than this is subdivided, so that no task has to sort more at once.
+PART_SIZE = 256 * 1024 * 1024
+PART_ROWS = 2_000_000
 # Rows with equal keys go apart only if they hold more than this much of a shard's size or rows.
 GROUP_SHARE = 0.25
 SEED = 11
@@ -53,9 +55,9 @@ def shard(df: DataFrame, key: Column, row_id: Column, size: Column, shards: int
     rows = stored(df.select(digest.alias("digest"), own.alias("own"), size.cast("long").alias("size")), "row-sizes")
     total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
 
-    # The rows with the largest u ** (1 / size) are a sample without replacement weighted by size.
+    # Every row is drawn with a chance of SAMPLE times its part of the total size, or surely if that is above 1.
     u = (F.pmod(F.xxhash64("own", "digest"), F.lit(2**40)) + 1) / F.lit(2.0**40 + 1)
-    drawn = rows.orderBy((F.log(u) / F.col("size")).desc()).limit(SAMPLE).select("digest").collect()
+    drawn = rows.where(u * F.lit(float(total)) <= F.col("size") * SAMPLE).select("digest").collect()
     drawn = sorted(r["digest"] for r in drawn)
     splitters = sorted({drawn[i * len(drawn) // RANGES] for i in range(1, RANGES)}) if drawn else []
 
@@ -72,10 +74,10 @@ def shard(df: DataFrame, key: Column, row_id: Column, size: Column, shards: int
     found = measured.groupBy("range").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     cuts = [1] * (len(splitters) + 1)
     for r in found:
-        # How many thousandths of the data, and of the rows, the range holds.
-        for held, whole in ((r["size"], total), (r["n"], n_rows)):
-            if held > 2 * whole / RANGES:
-                cuts[r["range"]] = max(cuts[r["range"]], -(-held * RANGES // whole))
+        for held, whole, most in ((r["size"], total, PART_SIZE), (r["n"], n_rows, PART_ROWS)):
+            # Overfull ranges are cut to a thousandth of the data, or of the rows.
+            wanted = -(-held * RANGES // whole) if held > 2 * whole / RANGES else 1
+            cuts[r["range"]] = max(cuts[r["range"]], wanted, -(-held // most))
     first = [sum(cuts[:r]) for r in range(len(cuts))]
 
     def part_of(digest: Column, own: Column, range_: Column) -> Column:
@@ -84,24 +86,29 @@ def shard(df: DataFrame, key: Column, row_id: Column, size: Column, shards: int
     part = part_of(F.col("digest"), F.col("own"), F.col("range"))
     parts = measured.groupBy(part.alias("part")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
 
-    shard_of, slot_of = [0] * sum(cuts), [0] * sum(cuts)
+    places = []
     lightest = [(0, number, 0) for number in range(shards)]
     for p in sorted(parts, key=lambda p: (-p["size"], p["part"])):
         held, number, n = lightest[0]
-        shard_of[p["part"]], slot_of[p["part"]] = number, n
+        places.append((p["part"], number, n))
         heapq.heapreplace(lightest, (held + p["size"], number, n + p["n"]))
 
+    # One row per part: its shard, and the slots taken there before it.
+    part_name, shard_name, slot_name = (spare_name(df, name) for name in ("part", "part_shard", "part_slot"))
+    columns = F.from_json(F.lit(json.dumps([dict(zip("psn", p)) for p in places])), "array<struct<p: int, s: int, n: bigint>>")
+    places = df.sparkSession.range(1).select(F.inline(columns)).toDF(part_name, shard_name, slot_name)
+
     kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
-    range_name, part_name = spare_name(df, "range"), spare_name(df, "part")
+    range_name = spare_name(df, "range")
     digest_name, own_name = spare_name(df, "digest"), spare_name(df, "own")
     placed = df.withColumns({digest_name: digest, own_name: own})
     placed = placed.withColumn(range_name, _range_of(F.col(digest_name), splitters))
     placed = placed.withColumn(part_name, part_of(F.col(digest_name), F.col(own_name), F.col(range_name)))
     place = F.row_number().over(Window.partitionBy(part_name).orderBy(digest_name, own_name))
-    return placed.select(
+    return placed.join(F.broadcast(places), part_name).select(
         *[F.col(f"`{c}`") for c in kept],
-        F.get(F.lit(shard_of), F.col(part_name)).alias("shard"),
-        (F.get(F.lit(slot_of), F.col(part_name)) + place - 1).cast("long").alias("slot"),
+        F.col(shard_name).alias("shard"),
+        (F.col(slot_name) + place - 1).cast("long").alias("slot"),
     )
 
 

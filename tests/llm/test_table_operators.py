@@ -203,6 +203,26 @@ def test_selection_agrees_with_held_out_labels(spark, sf001):
     assert sum((r["doc_id"] in kept) == (r["quality"] == 1) for r in held_out) > 0.95 * len(held_out)
 
 
+def test_documents_near_the_border_are_drawn_by_chance(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    drawn = [{r["doc_id"] for r in importance.select_good(docs, labels, seed=seed).select("doc_id").collect()} for seed in range(4)]
+    always, ever = set.intersection(*drawn), set.union(*drawn)
+    assert 2 < len(ever - always) < 0.2 * docs.count() < len(always)
+    assert len({len(d) for d in drawn}) == 1
+
+
+def test_importance_is_the_log_ratio_of_both_models(spark):
+    docs = as_docs(spark, [(1, "red apple", "a"), (2, "red brick", "a"), (3, "red apple pie", "a"), (4, None, "a")])
+    ratios = importance.gram_ratios(docs.select("text", (importance.F.col("doc_id") == 1).alias("is_target")), buckets=64)
+    counts = {t: np.bincount(importance.gram_buckets(t, 64), minlength=64) for t in ("red apple", "red brick", "red apple pie")}
+    target, raw = counts["red apple"] + 1.0, sum(counts.values()) + 1.0
+    want = np.log(target / target.sum()) - np.log(raw / raw.sum())
+    assert np.allclose(ratios, want)
+    (row,) = docs.where("doc_id = 3").select(importance.importance(docs["text"], ratios).alias("i")).collect()
+    assert np.isclose(row["i"], (counts["red apple pie"] * want).sum())
+
+
 def test_selection_without_labels_keeps_everything(spark):
     docs = as_docs(spark, [(1, "a text", "a"), (2, None, "a"), (None, "", None), (1, "a text", "a")])
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

@@ -64,7 +64,7 @@ def test_measures_of_a_text():
     ],
 )
 def test_line_rules(line, rule):
-    assert quality_rules.failed_rule(line) == rule
+    assert quality_rules.failed_rule(line, *quality_rules.lines_that_close([line])) == rule
 
 
 def test_cleaning_keeps_columns_and_drops_bad_lines(spark):
@@ -129,6 +129,43 @@ def check_sequences(rows, capacity):
     return len(by_sequence)
 
 
+GOOD_PROSE = {
+    "hindi": "सुबह की धूप नदी पर फैल रही थी और नाविक चुपचाप बैठे थे। किसी ने कुछ नहीं कहा, क्योंकि कहने को कुछ था ही नहीं।",
+    "urdu": "صبح کی دھوپ دریا پر پھیل رہی تھی اور ملاح خاموش بیٹھے تھے۔ کسی نے کچھ نہیں کہا، کیونکہ کہنے کو کچھ تھا ہی نہیں۔",
+    "arabic": "انتشرت شمس الصباح فوق النهر وجلس البحارة في صمت طويل. لم يقل أحد شيئا في ذلك اليوم، فهل كان هناك ما يقال حقا بعد كل ما جرى؟",
+    "wrapped": "The harbour was quiet, and the boats lay still in\nthe grey water. Nobody had come down to the quay\n"
+    "since the storm, and nobody was expected before\nthe end of the week.",
+}
+JUNK = {
+    "menu": "Home | News | Sport | Weather | Travel | Money | Culture | Video | Audio | Shop | Jobs | Help | About | Press",
+    "list": "\n".join(f"Cheap flights to town number {i} today" for i in range(9)),
+    "marks": "Buy### now$$$ the&&& best*** deal%%% of### all$$$ time&&& for*** you%%% and### yours$$$ here&&& to*** day%%% " * 2,
+    "stutter": "very very very very good good good good shop shop shop shop come come come come today today today today.",
+}
+
+
+def test_good_prose_of_all_scripts_is_kept_and_junk_is_not():
+    for name, text in GOOD_PROSE.items():
+        found = quality_rules.assess(text)
+        assert found["kept"] and found["clean_text"] == text, name
+    assert not [name for name, text in JUNK.items() if quality_rules.assess(text)["kept"]]
+
+
+def test_quality_of_documents_as_registered(spark, tmp_path):
+    texts = [*GOOD_PROSE.values(), *JUNK.values(), *ODD_TEXTS]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in quality_rules.quality_rules(spark, str(tmp_path)).collect():
+        text = texts[row["doc_id"]] or ""
+        words = re.findall("[^\x20\x09-\x0d]+", text)
+        lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0d]", line)]
+        repeats = plain_repeats(words)
+        assert (row["n_words"], row["word_chars"]) == (len(words), sum(map(len, words)))
+        assert (row["n_symbols"], row["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert row["n_repeat_words"] == repeats and row["base_failed"] == (len(words) < 20 or 100 * repeats > 30 * len(words))
+        good, judged = row["doc_id"] < len(GOOD_PROSE), row["doc_id"] < len(GOOD_PROSE) + len(JUNK)
+        assert row["kept"] == good if judged else not (row["kept"] and row["base_failed"])
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
     docs = odd_docs(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
