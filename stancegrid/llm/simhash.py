@@ -173,11 +173,12 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     fingerprint one stays; a null id stays only where its group has no other.
     """
     mark = spare_name(docs, "fingerprint")
-    prints = stored(docs.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text)).alias("print")), "prints")
+    # Fingerprints cost more than writing the texts once more with them.
+    marked = stored(docs.withColumn(mark, simhash(F.col(text))), "fingerprinted")
+    prints = marked.select(F.col(doc_id).alias("doc_id"), F.col(mark).alias("print"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "print")).alias("first")
     stays = components(prints, radius).groupBy("root").agg(first)
     stays = stored(stays.select(F.col("first.doc_id").alias("stay_id"), F.col("first.print").alias("stay_print")), "stays")
-    marked = docs.withColumn(mark, simhash(F.col(text)))
     same = marked[doc_id].eqNullSafe(stays["stay_id"]) & (marked[mark] == stays["stay_print"])
     kept = marked.join(stays, same, "left_semi")
     if not prints.groupBy("doc_id", "print").count().where("count > 1").isEmpty():

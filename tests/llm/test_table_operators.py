@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from stancegrid.llm import importance, line_dedup, sharding, simhash, url_filters, vector_search
@@ -133,6 +134,27 @@ def test_short_pages_lose_boilerplate_and_near_copies_keep_their_lines(spark):
     assert all(found[i] == (text, 0) for i, text, _ in copies)
 
 
+@pytest.mark.parametrize("own_words", [3, 10, 30])
+def test_pages_that_are_mostly_template_lose_it(spark, own_words):
+    draw = random.Random(own_words)
+    template = [" ".join(f"t{draw.randrange(4000)}" for _ in range(25)) for _ in range(12)]
+    own = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(own_words)) for _ in range(60)]
+    rows = [(i, "\n".join([*template[:6], said, *template[6:]]), "a") for i, said in enumerate(own)]
+    # Near copies of one article: a word of each was replaced.
+    article = [f"a{draw.randrange(4000)}" for _ in range(300)]
+    for i in range(60):
+        edited = list(article)
+        edited[draw.randrange(300)] = f"e{i}"
+        rows.append((100 + i, "\n".join(" ".join(edited[k : k + 25]) for k in range(0, 300, 25)), "a"))
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(as_docs(spark, rows)).collect()}
+    assert [found[i] for i in range(60)] == own
+    assert all(found[i] == text for i, text, _ in rows[60:])
+
+
+def test_no_lines_in_an_empty_table(spark):
+    assert line_dedup.drop_boilerplate(as_docs(spark, [(1, "a", "a")]).limit(0)).count() == 0
+
+
 def test_boilerplate_of_small_sites(spark):
     stories = ["Rain fell on the old town all night", "Nobody won the chess final", "A bridge opens in May after ten years of work"]
     banner = "Banner of the site"
