@@ -102,6 +102,10 @@ def classify_comments(
     return joined.withColumn("problem", problem).select(*comments.columns, "problem")
 
 
+# Up to this many labelled ids are broadcast to the comment scan.
+LABELLED_BROADCAST_ROWS = 2_000_000
+
+
 def classify_annotations(annotations: DataFrame, comments: DataFrame, valid=(-1, 0, 1)) -> DataFrame:
     """Every annotation row with ``problem``: 'unknown_comment', 'bad_label', 'conflict' or NULL.
 
@@ -111,12 +115,10 @@ def classify_annotations(annotations: DataFrame, comments: DataFrame, valid=(-1,
     """
     label_ok = F.col("labeldjt").isin(*valid)
     ids = annotations.select("input_id").distinct()
-    # Copies of one comment collapse map-side before the semi-join, whose
-    # right side adaptive execution could not split if one id were hot.
-    comment_ids = comments.select("id").distinct()
-    known = ids.join(comment_ids, ids["input_id"] == comment_ids["id"], "left_semi").withColumn(
-        "comment_known", F.lit(True)
-    )
+    # The labelled ids are few, so comments are matched where they are read.
+    known = comments.select(F.col("id").alias("input_id"))
+    known = known.join(broadcast_if_small(ids, LABELLED_BROADCAST_ROWS), "input_id", "left_semi").distinct()
+    known = known.withColumn("comment_known", F.lit(True))
     ranges = (
         annotations.where(label_ok)
         .groupBy(F.col("input_id").alias("range_id"))
