@@ -3,7 +3,7 @@
 A rule names a host and the start of a path, as in ``example.com/de/``, and
 covers that host with all its subdomains.  Every URL is expanded into the
 expressions that could be rules for it: each suffix of its host at a label
-boundary with each prefix of its path that is as long as some rule's path.
+boundary, with no more labels than rules have, with each prefix of its path that is as long as some rule's path.
 Expressions meet the rules in an equi-join on a short hash, full digests confirm
 the match, and the longest rule decides.
 """
@@ -55,7 +55,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     rules = rules.select("rule", "verdict", digest.alias("digest"), F.substring(digest, 1, SHORT).alias("short"))
     # As many lengths as rules have, a few dozen at most in real lists.
     length = F.length("rule") - F.instr("rule", "/") + 1
-    lengths = sorted(r[0] for r in rules.select(length).distinct().collect()) or [1]
+    n_labels = F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
+    shapes = rules.select(length, n_labels).distinct().collect()
+    lengths, most_labels = sorted({r[0] for r in shapes}) or [1], max((r[1] for r in shapes), default=1)
 
     new = ("host", "path", "rule", "verdict")
     host, path = host_and_path(F.col(url))
@@ -69,7 +71,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     sites = parsed.select("host", starts).distinct().where("host != ''")
     labels = F.split("host", r"\.")
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - (most_labels - 1)), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
     prefixes = F.array(*[F.when(F.length("start") >= n, F.substring("start", 1, n)) for n in lengths])
