@@ -139,8 +139,9 @@ def cluster_vectors(
     order = F.struct(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256), "vector")
     first = vectors.select(order.alias("order"), "vector").orderBy("order").limit(clusters)
     first = first.agg(F.array_sort(F.collect_list("order")).alias("first")).select(F.posexplode("first.vector").alias("cluster", "vector"))
-    starts = F.array([F.struct(F.lit(b).alias("block"), F.slice("vector", 1 + s, width).alias("part")) for b, s in enumerate(range(0, dimensions, width))])
-    centroids = stored(first.select("cluster", F.inline(starts)).select("block", "cluster", "part"), "centroids")
+    parts = [F.slice("vector", 1 + start, width).alias("part") for start in range(0, dimensions, width)]
+    parts = F.array([F.struct(F.lit(block).alias("block"), part) for block, part in enumerate(parts)])
+    centroids = stored(first.select("cluster", F.inline(parts)).select("block", "cluster", "part"), "centroids")
     for _ in range(rounds):
         centroids = moved(blocks, assign(blocks, centroids), centroids)
     found = assign(blocks, centroids).join(blocks.where("block = 0").select("chunk", "ids"), "chunk")

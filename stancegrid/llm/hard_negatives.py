@@ -115,8 +115,12 @@ def in_blocks(vectors: DataFrame, rows: int, extra: tuple[str, ...] = ()) -> Dat
             yield pa.record_batch([*cells, *ends, pa.array([uuid.uuid4().hex])], names)
 
     flat = "".join(f"{name} array<bigint>, " for name in lists)
-    schema = f"vec_id array<bigint>, label array<int>, {flat}low array<bigint>, high array<bigint>, first_label int, last_label int, block string"
-    placed = vectors.select("vec_id", "label", *[F.col(n).cast("array<bigint>") for n in lists], F.arrow_udf(curve, "binary")("vector").alias("curve"))
+    schema = (
+        f"vec_id array<bigint>, label array<int>, {flat}low array<bigint>, high array<bigint>, "
+        "first_label int, last_label int, block string"
+    )
+    whole = [F.col(name).cast("array<bigint>") for name in lists]
+    placed = vectors.select("vec_id", "label", *whole, F.arrow_udf(curve, "binary")("vector").alias("curve"))
     # The id spreads copies of one vector, which would otherwise all go to one task.
     ordered = placed.orderBy("label", "curve", "vec_id").drop("curve")
     return stored(ordered.mapInArrow(pack, schema), "zoned-blocks", **SMALL_ROW_GROUPS)
@@ -251,7 +255,12 @@ def mine_hard_negatives(
     most = F.concat(F.transform("scores", lambda s: percent(s, most_percent)), F.array_repeat(F.lit(0), lacking))
     asked = anchors.join(scores, "vec_id").withColumns({"least": least, "most": most})
     found = best_in_windows(in_blocks(asked, ANCHOR_ROWS, ("least", "most")), blocks, False, negatives)
-    of = best.select("anchor_id", (F.col("rank") - 1).cast("long").alias("window"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
+    of = best.select(
+        "anchor_id",
+        (F.col("rank") - 1).cast("long").alias("window"),
+        F.col("vec_id").alias("positive_id"),
+        F.col("score").alias("positive_score"),
+    )
     return found.join(of, ["anchor_id", "window"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )
