@@ -99,7 +99,8 @@ def suspect_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     files.write_parquet(doubtful_labels(judged), files.join(out, "labels"))
     found = files.read_parquet(spark, files.join(out, "labels"))
     columns = ["input_id", "labeldjt", "pos_prob", "neg_prob", "neither_prob", "suggested", "suspect"]
-    files.write_report(found.where("suspect").select("input_id", "labeldjt", "suggested", "body"), files.join(out, "for_labellers"), single_file=False)
+    suspect = found.where("suspect").select("input_id", "labeldjt", "suggested", "body")
+    files.write_report(suspect, files.join(out, "for_labellers"), single_file=False)
     files.mark_complete(spark, out)
     return found.select(*columns)
 
