@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,18 @@ def spare_name(df: DataFrame, base: str) -> str:
 SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
+@contextlib.contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000):
+    """Jobs run inside hand Python at most ``rows`` rows at a time, which bounds the memory that whole texts take there."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written once as Parquet in the cluster's shared folder and read back.
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancegrid.llm.frames import documents, spare_name, stored
+from stancegrid.llm.frames import documents, small_batches, spare_name, stored
 from stancegrid.sources.tables import read_table
 
 BUCKETS = 16384
@@ -36,9 +36,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class TokenHashes(dict):
-    """64-bit hashes of tokens, computed at first use."""
+    """64-bit hashes of tokens, computed at first use; frequent ones are soon back after the table was emptied."""
 
-    MAX_TOKENS = 500_000
+    MAX_TOKENS = 20_000
 
     def __missing__(self, token: str) -> int:
         if len(self) > self.MAX_TOKENS:
@@ -136,9 +136,11 @@ class Resampler:
         chance = min(1.0, max_labelled / max(n, 1))
         good = labels.where((F.col("good") == 1) & (_uniform(F.col("doc_id"), SEED) < chance)).select("doc_id", F.lit(True).alias("is_target"))
         targets = docs.join(F.broadcast(good), "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-        self.ratios = gram_ratios(targets)
+        with small_batches(docs.sparkSession):
+            self.ratios = gram_ratios(targets)
         weighed = docs.select("doc_id", importance(F.col("text"), self.ratios).alias("importance"))
-        self.weighed = stored(weighed.withColumn("key", F.col("importance") + gumbel(F.col("doc_id"), seed)), "importances")
+        with small_batches(docs.sparkSession):
+            self.weighed = stored(weighed.withColumn("key", F.col("importance") + gumbel(F.col("doc_id"), seed)), "importances")
         k = round(self.weighed.count() * (1.0 if share is None else share))
         self.least_key = kth_largest(self.weighed, "key", k) if k else math.inf
 

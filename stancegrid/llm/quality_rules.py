@@ -32,6 +32,8 @@ MAX_REPEAT_PERCENT = 30
 MAX_LOST = 0.4
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+# Texts whose cleaned versions a task holds as Python strings at once.
+SLICE_ROWS = 500
 SPACES = " \t\n\v\f\r"
 MULTIPLIER = 0x5851F42D4C957F2D
 
@@ -175,8 +177,11 @@ def line_quality(text: Column, with_text: bool = True) -> Column:
     fields = MEASURES | ({"clean_text": pa.string()} if with_text else {})
 
     def judge(texts: pa.Array) -> pa.Array:
-        rows = [assess(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in fields.items()], list(fields))
+        parts = []
+        for start in range(0, len(texts) or 1, SLICE_ROWS):
+            rows = [assess(t.as_py()) for t in texts.slice(start, SLICE_ROWS)]
+            parts.append(pa.StructArray.from_arrays([pa.array([r[k] for r in rows], t) for k, t in fields.items()], list(fields)))
+        return pa.concat_arrays(parts)
 
     ddl = _DDL + (", clean_text string" if with_text else "")
     # Non-deterministic in name only: it keeps Catalyst from running the function again in a pushed-down filter.

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancegrid.llm.frames import documents, spare_name, stored
+from stancegrid.llm.frames import SMALL_ROW_GROUPS, documents, small_batches, spare_name, stored
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -174,7 +174,8 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     mark = spare_name(docs, "fingerprint")
     # Fingerprints cost more than writing the texts once more with them.
-    marked = stored(docs.withColumn(mark, simhash(F.col(text))), "fingerprinted")
+    with small_batches(docs.sparkSession):
+        marked = stored(docs.withColumn(mark, simhash(F.col(text))), "fingerprinted", **SMALL_ROW_GROUPS)
     prints = marked.select(F.col(doc_id).alias("doc_id"), F.col(mark).alias("print"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "print")).alias("first")
     stays = components(prints, radius).groupBy("root").agg(first)
