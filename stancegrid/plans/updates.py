@@ -122,7 +122,7 @@ def rescore_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 VERSIONS_SCHEMA = COMMENTS_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ") + ", version BINARY, part INT"
 COUNTED_SCHEMA = (
     "comment_id STRING, id STRING, created_utc BIGINT, author_flair_text STRING, comments_score BIGINT, "
-    "submission_score BIGINT, pos_label INT, neg_label INT, part INT"
+    "pos_label INT, neg_label INT, part INT, submission_score BIGINT, has_story BOOLEAN"
 )
 SUMS_SCHEMA = "report STRING, value STRING, comments BIGINT, positive BIGINT, negative BIGINT"
 
@@ -131,8 +131,20 @@ def _captured(rows: str = "") -> Column:
     return F.struct(*[F.col(rows + name) for name in ("retrieved_on", "score")])
 
 
+def _with_stories(labelled: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Labelled comments with their story's latest score, and whether there is such a story."""
+    stories = submissions.groupBy(F.col("id").alias("_story")).agg(F.max(_captured()).alias("latest"))
+    stories = stories.select("_story", F.col("latest.score").alias("submission_score"), F.lit(True).alias("has_story"))
+    joined = labelled.join(stories, C.submission_key("id") == F.col("_story"), "left").drop("_story")
+    return joined.withColumn("has_story", F.coalesce("has_story", F.lit(False)))
+
+
 def report_sums(counted: DataFrame, sign: Column) -> DataFrame:
-    """What ``counted`` comments add to each report and value; a ``sign`` of -1 takes it back."""
+    """What ``counted`` comments add to each report and value; a ``sign`` of -1 takes it back.
+
+    Comments without a story add nothing.
+    """
+    counted = counted.where("has_story")
     flair = F.col("author_flair_text")
     values = {
         "story": F.col("id"),
@@ -163,8 +175,8 @@ def refresh_reports(
     Every comment counts once, in its latest version, unless that was deleted or removed.
     Only comments that are new or newer than their stored version are cleaned and scored.
     The latest version of each story is used as it is now; what a comment counted for is stored
-    with it, so that later corrections fit even if its story has changed.  Rows
-    without an id are left out.  Dumps of one store must be taken in one after the other.
+    with it, so that later corrections fit even if its story has changed.  ``recount_reports`` brings the
+    reports in line with new and changed stories.  Rows without an id are left out.  Dumps of one store must be taken in one after the other.
     """
     parts = files.table_parts(spark, store)
     path = files.next_version_path(spark, store)
@@ -201,9 +213,7 @@ def refresh_reports(
 
     present = changed.where(F.col("body").isNotNull() & ~F.col("body").isin(*WITHDRAWN_BODIES))
     labelled = filters.threshold_labels(scoring.score_comment_rows(spread(present), model)).drop("pos_prob", "neg_prob")
-    stories = submissions.groupBy("id").agg(F.max(_captured()).alias("latest"))
-    stories = stories.select("id", F.lit(None).cast("string").alias("title"), F.col("latest.score").alias("score"))
-    added = joins.join_stories(labelled, stories, link_col="id").drop("title").withColumn("part", F.lit(number))
+    added = _with_stories(labelled.withColumn("part", F.lit(number)), submissions)
     files.write_parquet(added.select(*counted.columns), files.join(path, "counted"))
     added = _read_parts(spark, [files.join(path, "counted")], COUNTED_SCHEMA)
 
@@ -216,7 +226,7 @@ def refresh_reports(
     for used in (known, fresh):
         used.unpersist()
     if len(parts) >= compact_every:
-        compact_reports(spark, store)
+        recount_reports(spark, submissions, store)
 
 
 def _total(sums: DataFrame) -> DataFrame:
@@ -224,8 +234,11 @@ def _total(sums: DataFrame) -> DataFrame:
     return sums.groupBy("report", "value").agg(*total).where("comments > 0")
 
 
-def compact_reports(spark: SparkSession, store: str) -> None:
-    """Store all parts as one, without replaced versions, so that later dumps have less to read."""
+def recount_reports(spark: SparkSession, submissions: DataFrame, store: str) -> None:
+    """Count all comments again with the stories as they are now, without scoring any.
+
+    All parts become one, without replaced versions, so that later dumps have less to read.
+    """
     parts = files.table_parts(spark, store)
     path = files.next_version_path(spark, store)
     stored = _read_parts(spark, [files.join(p, "versions") for p in parts], VERSIONS_SCHEMA)
@@ -233,10 +246,11 @@ def compact_reports(spark: SparkSession, store: str) -> None:
     last = _latest_parts(stored, "id").persist(StorageLevel.MEMORY_AND_DISK)
     files.write_parquet(stored.join(last, ["id", "part"], "left_semi").select(*stored.columns), files.join(path, "versions"))
     last_counted = last.select(F.col("id").alias("comment_id"), "part")
-    counted = counted.join(last_counted, ["comment_id", "part"], "left_semi").select(*counted.columns)
-    files.write_parquet(counted, files.join(path, "counted"))
+    current = counted.join(last_counted, ["comment_id", "part"], "left_semi").drop("submission_score", "has_story")
+    files.write_parquet(_with_stories(current, submissions).select(*counted.columns), files.join(path, "counted"))
     last.unpersist()
-    files.write_parquet(_total(_read_parts(spark, [files.join(p, "sums") for p in parts], SUMS_SCHEMA)), files.join(path, "sums"))
+    counted = _read_parts(spark, [files.join(path, "counted")], COUNTED_SCHEMA)
+    files.write_parquet(report_sums(counted, F.lit(1)), files.join(path, "sums"))
     files.mark_complete(spark, path, files.WHOLE)
     files.mark_complete(spark, path)
 

@@ -128,3 +128,13 @@ def test_an_unfinished_dump_is_taken_in_anew(spark, base, model_path, tmp_path,
     assert reports_of(spark, store) == before
     updates.refresh_reports(spark, comments, submissions, model, store)
     assert reports_of(spark, store) == full_reports(comments, submissions, model)
+
+
+def test_stories_that_come_or_change_later_are_recounted(spark, base, model_path, tmp_path):
+    comments, submissions = tables.comments(spark, base), tables.submissions(spark, base)
+    model, store = training.load_heads(model_path), str(tmp_path)
+    early = submissions.where("score % 2 = 0").withColumn("score", F.col("score") + 1000)
+    updates.refresh_reports(spark, comments, early, model, store)
+    assert reports_of(spark, store) == full_reports(comments, early, model)
+    updates.recount_reports(spark, submissions, store)
+    assert reports_of(spark, store) == full_reports(comments, submissions, model)
