@@ -189,7 +189,9 @@ def refresh_reports(
     ids = joins.broadcast_if_small(dump.select("id").distinct(), BROADCAST_ROWS)
     latest = F.max(F.struct("part", "version", _captured().alias("captured"))).alias("known")
     known = stored.join(ids, "id", "left_semi").groupBy("id").agg(latest).select(F.col("id").alias("known_id"), "known")
-    known = known.persist(StorageLevel.MEMORY_AND_DISK)
+    # Written, they keep the plans of all that follows short.
+    files.write_parquet(known, files.join(path, "known"))
+    known = files.read_parquet(spark, files.join(path, "known"))
 
     # Rows that may replace them: captured later, or alike in capture time and score but different.
     rows = dump.withColumn("version", F.unhex(F.sha2(F.to_json(F.struct(*dump.columns)), 256)))
@@ -198,7 +200,6 @@ def refresh_reports(
     newer = F.col("known_id").isNull() | (_captured() > F.col("known.captured"))
     fresh = rows.where(newer | (same_time & (F.col("version") != F.col("known.version"))))
     fresh = fresh.withColumn("tied", F.col("known_id").isNotNull() & same_time).drop("known_id", "known")
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     tied = fresh.where("tied").select("id").distinct()
     fresh_rows = fresh.drop("tied")
     if not tied.isEmpty():
@@ -223,8 +224,6 @@ def refresh_reports(
     sums = report_sums(added, F.lit(1)).unionByName(report_sums(taken_back, F.lit(-1)))
     files.write_parquet(sums, files.join(path, "sums"))
     files.mark_complete(spark, path)
-    for used in (known, fresh):
-        used.unpersist()
     if len(parts) >= compact_every:
         recount_reports(spark, submissions, store)
 
