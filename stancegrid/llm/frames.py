@@ -24,7 +24,12 @@ def spare_name(df: DataFrame, base: str) -> str:
 
 
 # For tables whose rows are large arrays: row groups this small keep few of them in memory at once.
-SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
+# Unless told otherwise, Parquet first looks at a group's size after 100 rows.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 
 
 @contextlib.contextmanager

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from stancegrid.llm import decontamination as dc
@@ -73,6 +75,15 @@ def test_empty_tables(spark):
     assert (row["doc_id"], row["n_words"], row["matches"]) == (1, 2, [])
 
 
+def test_row_groups_of_large_rows_stay_small(spark):
+    numbers = dc.F.transform(dc.F.expr("sequence(1, 250000)"), lambda i: dc.F.hash("id", i))
+    table = dc.stored(spark.range(0, 60, 1, 1).select(numbers.alias("numbers")), "wide-rows", **dc.SMALL_ROW_GROUPS)
+    files = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in table.inputFiles()]
+    groups = [f.row_group(i) for f in files for i in range(f.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 60
+    assert max(g.total_byte_size for g in groups) < 32 * 1024 * 1024
+
+
 def test_registered_job_reports_every_document(spark, tmp_path):
     passage = "these ten words were taken from a test of reading"
     docs = [(1, f"Before. {passage.upper()} after"), (2, "nothing of the kind"), (3, None)]
