@@ -12,7 +12,7 @@ from stancegrid.operators import features as feat
 from stancegrid.operators import models, quality
 from stancegrid.plans import prepare, training
 from stancegrid.plans.cleaning import spread
-from stancegrid.sources import tables
+from stancegrid.sources import files, tables
 
 # Thresholds are counted in hundredths: 0.01 to 0.99.
 STEPS = 100
@@ -62,6 +62,11 @@ def signed_log(score: str) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
+def unnamed(df: DataFrame, vector: str, size: int) -> DataFrame:
+    """``df`` without the names of the vector's features, which every further plan would carry along."""
+    return df.withMetadata(vector, {"ml_attr": {"num_attrs": size}})
+
+
 def score_feature_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out AUC of both heads with and without the comment's or the story's vote score as a feature.
 
@@ -77,21 +82,29 @@ def score_feature_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = rows.join(stories, C.submission_key("link_id") == F.col("story"))
     rows = rows.select("input_id", "grams", "pos_target", "neg_target", "comment_score", "story_score")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    grams = feat.vectorizer(feat.vocabulary_terms(feat.fit_vocabulary(rows)), output_col="gram_features")
-    vectors = grams.transform(rows).drop("grams").persist(StorageLevel.MEMORY_AND_DISK)
+    terms = feat.vocabulary_terms(feat.fit_vocabulary(rows))
+    vectors = feat.vectorizer(terms, output_col="gram_features").transform(rows).drop("grams")
+    vectors = unnamed(vectors, "gram_features", len(terms)).persist(StorageLevel.MEMORY_AND_DISK)
+    folder, stored = tables.work_dir(spark, base_dir, "features"), {}
+    for further in ((), ("comment_score",), ("story_score",)):
+        columns = VectorAssembler(inputCols=["gram_features", *further], outputCol="features", handleInvalid="keep")
+        shown = columns.transform(vectors.fillna(0.0, list(further)) if further else vectors)
+        shown = unnamed(shown, "features", len(terms) + len(further)).select("input_id", "pos_target", "neg_target", "features")
+        # The assembler's own plan names every feature, so the fits start from the stored vectors.
+        path = files.next_version_path(spark, folder)
+        files.write_parquet(shown, path)
+        stored[further] = files.read_parquet(spark, path, shown.schema)
+    vectors.unpersist()
+    rows.unpersist()
     found = []
     for head, target in models.HEADS:
-        sided = vectors.withColumn("side", feat.split_side("input_id", head))
         base = None
-        for further in ((), ("comment_score",), ("story_score",)):
-            columns = VectorAssembler(inputCols=["gram_features", *further], outputCol="features", handleInvalid="keep")
-            shown = columns.transform(sided.fillna(0.0, list(further)) if further else sided)
-            model = models.train_classifier(shown.where("side = 'train'"), target)
-            test = model.transform(shown.where("side = 'test'"))
+        for further, shown in stored.items():
+            sided = shown.withColumn("side", feat.split_side("input_id", head))
+            model = models.train_classifier(sided.where("side = 'train'"), target)
+            test = model.transform(sided.where("side = 'test'"))
             auc = models.evaluate_auc(test, "rawPrediction", target)
             base = base if further else auc
             gain = None if auc is None else auc - base
             found.append((head, "+".join(("grams", *further)), test.count(), auc, gain))
-    vectors.unpersist()
-    rows.unpersist()
     return spark.createDataFrame(found, "head STRING, features STRING, test_rows BIGINT, auc DOUBLE, gain DOUBLE")

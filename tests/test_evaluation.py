@@ -42,3 +42,16 @@ def test_feature_sets_share_their_rows(spark):
     for r in found:
         assert r.test_rows == grams[r["head"]].test_rows
         assert r.gain == pytest.approx(r.auc - grams[r["head"]].auc) and r.auc > 0.6
+
+
+def test_heads_are_fitted_on_vectors_without_feature_names(spark, monkeypatch):
+    fit, plans = evaluation.models.train_classifier, []
+
+    def noted(df, target):
+        plans.append((df.schema["features"].metadata, df._jdf.queryExecution().logical().toString()))
+        return fit(df, target)
+
+    monkeypatch.setattr(evaluation.models, "train_classifier", noted)
+    evaluation.score_feature_gain(spark, sf_dir("sf0.001"))
+    assert len(plans) == 6
+    assert all("attrs" not in metadata.get("ml_attr", {}) and "gram_features" not in plan for metadata, plan in plans)
