@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 
 import pytest
 from hypothesis import given, settings
@@ -73,6 +75,12 @@ def test_intermediate_steps(spark):
     assert out[3]["charset"] == "caf 5"
 
 
+def test_kept_characters_are_listed_without_slow_ranges():
+    kept = {chr(c) for c in range(0x3000) if not re.match(tx.OUTSIDE_CHARSET, chr(c))}
+    assert kept == set(string.ascii_letters + string.digits + """;.!?,:\\/'" -""")
+    assert not re.search(r"\w-\w", tx.OUTSIDE_CHARSET)
+
+
 def test_gram_bags(spark):
     df = textops.gram_bag(_texts(spark, [b[0] for b in BAGS]))
     got = {r["id"]: r["grams"] for r in df.collect()}
