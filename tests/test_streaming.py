@@ -96,6 +96,17 @@ def test_score_stream_equals_batch(spark, tables):
     assert _multiset(spark.read.parquet(f"{folder}/table")) == _multiset(scoring.score_comments(spark, base))
 
 
+def test_scoring_shuffles_stories_too_large_to_send_with_every_batch(spark, tables, monkeypatch):
+    # Made-up stories with titles of 20 MB together.
+    large = spark.range(20).select(F.col("id").cast("string"), F.repeat(F.lit("t"), 2**20).alias("title"), F.lit(1).alias("score"))
+    found = []
+    monkeypatch.setattr(jobs, "score_rows", lambda comments, stories, model: found.append(stories) or comments)
+    monkeypatch.setattr(jobs, "_append_parquet", lambda *args: None)
+    for stories in (large, tables[1]["submissions"]):
+        jobs.start_score_comments(spark, tempfile.mkdtemp(prefix="stancegrid-stream-"), stories, None, "", "")
+    assert ["ResolvedHint" in s._jdf.queryExecution().analyzed().toString() for s in found] == [False, True]
+
+
 def test_hot_story_is_spread_when_stories_are_not_broadcast(spark, tables, monkeypatch):
     _, t = tables
     monkeypatch.setattr(jobs, "STATIC_BROADCAST_ROWS", 0)
