@@ -81,6 +81,27 @@ def test_kept_characters_are_listed_without_slow_ranges():
     assert not re.search(r"\w-\w", tx.OUTSIDE_CHARSET)
 
 
+def test_only_whitespace_that_changes_is_rewritten(spark):
+    texts = ["one two three", "one  two\tthree", "\u00a0one two"]
+    rows = _texts(spark, texts).select("id", F.regexp_count("body", F.lit(tx.WHITESPACE_RUN)).alias("n")).collect()
+    assert {r["id"]: r["n"] for r in rows} == {0: 0, 1: 2, 2: 1}
+
+
+def test_grams_are_made_without_interpreted_functions(spark):
+    df = _texts(spark, ["a b"])
+    for cleaned in (textops.sanitize(df), textops.gram_bag(df)):
+        assert "lambda" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_runs_of_punctuation_and_spaces(spark):
+    dots = "." * 20_000
+    texts = [f"a{dots}b c", f"a{dots} b", " " * 20_000 + "a", f"{dots}a", "-" * 20_000]
+    got = {r["id"]: r for r in textops.sanitize(_texts(spark, texts)).collect()}
+    marks = " ".join(dots)
+    assert [got[i]["parsed"] for i in range(5)] == [f"a{dots}b c", f"a {marks} b", "a", f"{marks} a", ""]
+    assert [got[i]["bigrams"] for i in range(5)] == [f"a{dots}b_c", "", "", "", ""]
+
+
 def test_gram_bags(spark):
     df = textops.gram_bag(_texts(spark, [b[0] for b in BAGS]))
     got = {r["id"]: r["grams"] for r in df.collect()}
